@@ -18,6 +18,8 @@ from balancete.plans import lookups, quality, reports, requests
 from balancete.plans import warehouse as wh
 from balancete.plans.warehouse import ExpenseModel
 from balancete.session import read_table
+from balancete.sources import archives as _archives
+from balancete.sources import listing as _listing
 
 
 def _model(spark: SparkSession, data_dir: str) -> ExpenseModel:
@@ -262,4 +264,126 @@ def registry_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.registry_state_conflicts(m.by_cnpj_state, m.registry_operators)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "annotations", "ExpenseModel", "read_table"} and callable(globals()[n]) and not isinstance(globals()[n], type(wh))]
+
+
+# --- listings, archives and fetch log ----------------------------------------
+
+
+
+def extract_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _listing.extract_listing_links(read_table(spark, data_dir, "listing_pages"))
+
+
+def filter_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _listing.filter_listing(read_table(spark, data_dir, "listing_pages"))
+
+
+def latest_archives(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    return _listing.latest_archives(read_table(spark, data_dir, "listing_pages"), n)
+
+
+def latest_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _listing.latest_registry_files(read_table(spark, data_dir, "listing_pages"))
+
+
+def refresh_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _listing.refresh_new_files(read_table(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "fetch_log"))
+
+
+def scan_ledger_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _archives.scan_ledger_archives(read_table(spark, data_dir, "ledger_archives"))
+
+
+# --- warehouse loads, exports and streaming (write under the shared folder) --
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.plans.load import load_warehouse as _load
+    from balancete.session import new_run_dir
+
+    return _load(spark, _model(spark, data_dir), new_run_dir(spark, "warehouse"))
+
+
+def export_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.plans.load import export_outputs as _export
+    from balancete.session import new_run_dir
+
+    return _export(spark, _model(spark, data_dir), new_run_dir(spark, "exports"))
+
+
+def stream_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.session import new_run_dir
+    from balancete.streaming.ledger_totals import run_ledger_totals
+
+    return run_ledger_totals(spark, data_dir, new_run_dir(spark, "ledger_stream"), pattern="ledger_lines.parquet")
+
+
+def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.session import new_run_dir
+    from balancete.streaming.registry_upsert import run_registry_upsert
+
+    return run_registry_upsert(
+        spark, data_dir, read_table(spark, data_dir, "operator_snapshot"), new_run_dir(spark, "registry_stream"),
+        pattern="registry_lines.parquet",
+    )
+
+
+def request_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.session import new_run_dir
+    from balancete.streaming.request_rate import run_request_rate
+
+    return run_request_rate(spark, data_dir, new_run_dir(spark, "request_stream"), pattern="lookup_requests.parquet")
+
+
+def incremental_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.session import new_run_dir
+    from balancete.streaming.archive_ingest import ingest_new_archives
+
+    return ingest_new_archives(spark, read_table(spark, data_dir, "ledger_archives"), new_run_dir(spark, "archive_ingest"))
+
+
+# --- sketches, clusters, anomalies, forecasts ---------------------------------
+
+
+def approx_operators_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.plans import analytics
+
+    return analytics.approx_operators_per_quarter(_model(spark, data_dir).totals)
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.plans import analytics
+
+    return analytics.approx_amount_quantiles(_model(spark, data_dir).facts)
+
+
+def approx_top_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.plans import analytics
+
+    return analytics.top_search_terms(read_table(spark, data_dir, "lookup_requests"))
+
+
+def operator_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.plans import analytics
+
+    return analytics.operator_identity_clusters(_model(spark, data_dir).registry)
+
+
+def expense_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.plans import analytics
+
+    m = _model(spark, data_dir)
+    return analytics.expense_anomaly_flags(m.facts, m.dimension)
+
+
+def next_quarter_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from balancete.plans import analytics
+
+    m = _model(spark, data_dir)
+    return analytics.next_quarter_forecast(m.facts, m.dimension)
+
+
+__all__ = sorted(
+    n for n, v in list(globals().items())
+    if callable(v) and not n.startswith("_") and getattr(v, "__module__", "") == __name__
+)
