@@ -13,7 +13,7 @@ PERIOD_PATTERN = r"(\d)T(\d{4})"
 
 def member_base_name(member: Column | str) -> Column:
     """The part of a member path after its last '/'."""
-    return F.regexp_extract(_col(member), r"([^/]*)$", 1)
+    return F.substring_index(_col(member), "/", -1)
 
 
 def member_period(member: Column | str) -> tuple[Column, Column]:
@@ -21,11 +21,9 @@ def member_period(member: Column | str) -> tuple[Column, Column]:
 
     The quarter is not range-checked: '5T2025' gives quarter 5.
     """
-    base = member_base_name(member)
-    q = F.regexp_extract(base, PERIOD_PATTERN, 1)
-    y = F.regexp_extract(base, PERIOD_PATTERN, 2)
-    ano = F.when(y != "", y.cast("smallint"))
-    tri = F.when(q != "", q.cast("smallint"))
+    m = F.regexp_extract(member_base_name(member), PERIOD_PATTERN, 0)
+    ano = F.when(m != "", F.substring(m, 3, 4).cast("smallint"))
+    tri = F.when(m != "", F.substring(m, 1, 1).cast("smallint"))
     return ano, tri
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware: strips tabs, no-break spaces and other Unicode white space,
-# like Python's str.strip(), not only ASCII blanks as F.trim does.
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# Every character Python's str.strip() removes (str.isspace): tabs, line breaks,
+# no-break spaces and the other Unicode spaces, not only the ASCII blank that
+# F.trim removes. Derived from the rule, so it stays the same set.
+WHITESPACE = "".join(c for c in map(chr, range(0x110000)) if c.isspace())
 
 
 def _col(c: Column | str) -> Column:
@@ -15,8 +16,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove leading and trailing white space of any kind (a character-set trim, no regex)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -35,7 +36,7 @@ def registration_key(c: Column | str) -> Column:
 
     Registrations are text, so `000123` and `123` must be made equal explicitly.
     """
-    k = F.regexp_replace(strip_ws(c), "^0+", "")
+    k = F.ltrim(strip_ws(c), F.lit("0"))
     return F.when(k != "", k)
 
 

@@ -1,0 +1,23 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have to be broadcast by `join_small`.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join `big` to a side expected to be small, broadcasting it only when its size is proven.
+
+    The small side is checkpointed to the shared checkpoint folder (so it is
+    computed once and its lineage is cut) and counted; within `max_rows` it
+    is broadcast, beyond that the join falls back to a shuffle join.
+    """
+    s = small.checkpoint()
+    if s.count() <= max_rows:
+        return big.join(F.broadcast(s), on, how)
+    return big.join(s, on, how)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.sources.ledger import MEMBER_KEY, annotate_lines, distinct_lines
+from balancete.sources.ledger import MEMBER_KEY, annotate_lines, distinct_lines, expense_or_surplus_lines
 
 TOTALS_COLUMNS = ["archive", "member", "registro_ans", "ano", "trimestre", "vl_saldo_final"]
 
@@ -29,10 +29,7 @@ def member_group_stats(lines: DataFrame) -> DataFrame:
     Lines that are neither expenses nor surplus carry nothing needed and are
     dropped before the shuffle.
     """
-    a = annotate_lines(lines).filter(
-        F.col("header_ok") & F.col("ano").isNotNull() & (F.col("expense") | F.col("surplus"))
-    )
-    d = distinct_lines(a)
+    d = distinct_lines(expense_or_surplus_lines(lines))
     return d.groupBy("archive", "member", "registro_ans", "ano", "trimestre").agg(
         F.sum(F.when(F.col("expense"), F.col("amount"))).alias("total"),
         F.count_if(F.col("expense")).alias("expense_lines"),

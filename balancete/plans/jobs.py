@@ -383,6 +383,40 @@ def next_quarter_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.next_quarter_forecast(m.facts, m.dimension)
 
 
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage in one job: listings to the fetch manifest, registries and ledgers to the three tables.
+
+    Returns one row per produced table or manifest (step, name, row_count).
+    The stored dimension snapshot is merged with the fresh registry and
+    written beside the warehouse.
+    """
+    from pyspark.sql import functions as F
+
+    from balancete.plans.load import load_warehouse as _load
+    from balancete.session import new_run_dir
+    from balancete.sources.sinks import VersionedTable
+
+    root = new_run_dir(spark, "full_refresh")
+    pages = read_table(spark, data_dir, "listing_pages")
+    manifest = {
+        "archives_to_fetch": _listing.refresh_new_files(pages, read_table(spark, data_dir, "fetch_log")),
+        "latest_archives": _listing.latest_archives(pages),
+        "latest_registry_files": _listing.latest_registry_files(pages),
+    }
+    rows = [("manifest", n, df.count()) for n, df in manifest.items()]
+    m = _model(spark, data_dir)
+    merged = wh.upsert_operators(read_table(spark, data_dir, "operator_snapshot"), m.registry_operators)
+    t = VersionedTable(spark, f"{root}/operadoras_cadastro")
+    v = t.stage(merged.sortWithinPartitions("cnpj"))
+    t.publish(v)
+    rows.append(("merge", "operadoras_cadastro", spark.read.parquet(v).count()))
+    counts = _load(spark, m, f"{root}/warehouse").collect()
+    rows += [("load", r["table_name"], r["row_count"]) for r in counts]
+    return spark.createDataFrame(rows, "step string, name string, row_count bigint").withColumn(
+        "row_count", F.col("row_count").cast("bigint")
+    )
+
+
 __all__ = sorted(
     n for n, v in list(globals().items())
     if callable(v) and not n.startswith("_") and getattr(v, "__module__", "") == __name__

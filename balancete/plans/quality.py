@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions import is_valid_cnpj, member_period, normalize_state, repair_encoding
-from balancete.plans.ingest import member_group_stats
 from balancete.plans.warehouse import validation_reason
-from balancete.sources.ledger import LINE_KEY, MEMBER_KEY, annotate_lines, distinct_lines, is_expense, missing_columns
+from balancete.functions import amount_is_bad
+from balancete.sources.ledger import (
+    LINE_KEY,
+    MEMBER_KEY,
+    annotate_lines,
+    distinct_lines,
+    expense_or_surplus_lines,
+    ingestible_lines,
+    is_expense,
+    member_attributes,
+    missing_columns,
+)
 from balancete.sources.registry import registry_fields
 
 
@@ -33,13 +43,15 @@ def period_from_member(lines: DataFrame) -> DataFrame:
 
 def reject_bad_files(lines: DataFrame) -> DataFrame:
     """Per ingestible member: bad-amount expense lines, surplus lines, and whether it is dropped."""
-    a = annotate_lines(lines).filter(F.col("header_ok") & F.col("ano").isNotNull())
-    d = distinct_lines(a)
+    members = member_attributes(lines).filter(F.col("header_ok") & F.col("ano").isNotNull()).select(*MEMBER_KEY)
+    d = distinct_lines(expense_or_surplus_lines(lines))
     g = d.groupBy(*MEMBER_KEY).agg(
-        F.count_if(F.col("expense") & F.col("bad")).cast("bigint").alias("bad_amount_lines"),
-        F.count_if(F.col("surplus")).cast("bigint").alias("surplus_lines"),
+        F.count_if(F.col("expense") & F.col("bad")).alias("b"), F.count_if(F.col("surplus")).alias("s")
     )
-    return g.withColumn("dropped", (F.col("bad_amount_lines") > 0) | (F.col("surplus_lines") > 0))
+    j = members.join(g, MEMBER_KEY, "left")
+    bad = F.coalesce(F.col("b"), F.lit(0)).cast("bigint")
+    sur = F.coalesce(F.col("s"), F.lit(0)).cast("bigint")
+    return j.select(*MEMBER_KEY, bad.alias("bad_amount_lines"), sur.alias("surplus_lines"), ((bad > 0) | (sur > 0)).alias("dropped"))
 
 
 def parse_amounts(lines: DataFrame) -> DataFrame:
@@ -78,7 +90,10 @@ def late_ledger_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_line_counts(lines: DataFrame) -> DataFrame:
     """Per kept member: all its distinct lines and those passing the expense filter."""
-    a = annotate_lines(lines).filter(F.col("header_ok") & F.col("ano").isNotNull())
+    a = ingestible_lines(lines).select(
+        *LINE_KEY, is_expense().alias("expense"), F.col("overflow").isNotNull().alias("surplus"), "vl_saldo_final"
+    )
+    a = a.withColumn("bad", F.col("expense") & amount_is_bad("vl_saldo_final"))
     d = distinct_lines(a)
     g = d.groupBy(*MEMBER_KEY).agg(
         F.count("*").alias("lines"),

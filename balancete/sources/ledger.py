@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balancete.operators.joins import join_small
+
 from balancete.functions import amount_is_bad, member_period, parse_amount, registration_key
+from balancete.functions.amounts import amount_text
 
 # Columns a ledger header must name exactly (case-sensitive) to be ingested.
 REQUIRED_LEDGER_COLUMNS = ("REG_ANS", "DESCRICAO", "VL_SALDO_FINAL")
@@ -29,6 +32,15 @@ def missing_columns(header_col="header", required=REQUIRED_LEDGER_COLUMNS):
     return F.array_except(F.array(*[F.lit(c) for c in required]), F.split(F.col(header_col), ";"))
 
 
+def header_has_required(header_col="header", required=REQUIRED_LEDGER_COLUMNS):
+    """True when the header names every required column: a plain substring search per name."""
+    h = F.concat(F.lit(";"), F.col(header_col), F.lit(";"))
+    cond = F.lit(True)
+    for c in required:
+        cond = cond & h.contains(f";{c};")
+    return cond
+
+
 def is_expense(descricao_col="descricao", keywords=EXPENSE_KEYWORDS):
     """Description contains a keyword, ignoring ASCII case (accented letters differ); null fails."""
     pattern = "(?i)" + "|".join(keywords)
@@ -43,17 +55,63 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
     registro_ans (registration key: trimmed, leading zeros removed).
     """
     ano, tri = member_period("member")
-    return lines.select(
+    t = lines.select(
         *LINE_KEY,
-        (F.size(missing_columns()) == 0).alias("header_ok"),
+        header_has_required().alias("header_ok"),
         ano.alias("ano"),
         tri.alias("trimestre"),
         is_expense().alias("expense"),
-        parse_amount("vl_saldo_final").alias("amount"),
-        amount_is_bad("vl_saldo_final").alias("bad"),
+        amount_text("vl_saldo_final").alias("_t"),
         F.col("overflow").isNotNull().alias("surplus"),
         registration_key("reg_ans").alias("registro_ans"),
     )
+    return t.select(
+        *LINE_KEY, "header_ok", "ano", "trimestre", "expense",
+        parse_amount("_t", trimmed=True).alias("amount"),
+        amount_is_bad("_t", trimmed=True).alias("bad"),
+        "surplus", "registro_ans",
+    )
+
+
+def member_attributes(lines: DataFrame) -> DataFrame:
+    """One row per member: header_ok, ano, trimestre (all lines of a member share its header).
+
+    Reads three low-cardinality columns; the result has one row per member file.
+    """
+    ano, tri = member_period("member")
+    m = lines.groupBy(*MEMBER_KEY).agg(F.first("header").alias("header"))
+    return m.select(*MEMBER_KEY, header_has_required().alias("header_ok"), ano.alias("ano"), tri.alias("trimestre"))
+
+
+def ingestible_lines(lines: DataFrame) -> DataFrame:
+    """Lines of members with the required header columns and a period, with ano and trimestre.
+
+    The member attributes are computed once per member and joined back, so
+    no per-line work depends on the (long, repeated) header text.
+    """
+    members = member_attributes(lines).filter(F.col("header_ok") & F.col("ano").isNotNull()).drop("header_ok")
+    return join_small(lines, members, MEMBER_KEY)
+
+
+def expense_or_surplus_lines(lines: DataFrame) -> DataFrame:
+    """Ingestible lines that matter for totals (expense lines, surplus lines), parsed.
+
+    Amount and registration are parsed only after the cheap filters.
+    """
+    a = ingestible_lines(lines).select(
+        *LINE_KEY, "ano", "trimestre", "reg_ans", "vl_saldo_final",
+        is_expense().alias("expense"), F.col("overflow").isNotNull().alias("surplus"),
+    ).filter(F.col("expense") | F.col("surplus"))
+    t = a.select(
+        *LINE_KEY, "ano", "trimestre", "expense", "surplus",
+        registration_key("reg_ans").alias("registro_ans"),
+        F.when(F.col("expense"), amount_text("vl_saldo_final")).alias("_t"),
+    )
+    return t.select(
+        *LINE_KEY, "ano", "trimestre", "expense", "surplus", "registro_ans",
+        parse_amount("_t", trimmed=True).alias("amount"),
+        F.coalesce(amount_is_bad("_t", trimmed=True), F.lit(False)).alias("bad"),
+    )
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
