@@ -10,13 +10,17 @@ from __future__ import annotations
 
 from importlib import resources
 
+from balancete.functions.text import WHITESPACE
+
+# DuckDB expression for the white-space set that trimming removes
+_WS_SQL = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+
 # job -> the shared stages its SQL builds on, in dependency order
 _STAGES = {
     "ledger": [],
     "registry": [],
     "warehouse": ["ledger", "registry"],
 }
-_USES: dict[str, list[str]] = {}
 
 
 def _read(name: str) -> str:
@@ -42,10 +46,12 @@ def query_sql(name: str) -> str:
     lines = [ln for ln in body.splitlines() if not ln.startswith("-- uses:")]
     own = "\n".join(lines).strip()
     if not ctes:
-        return own
-    if own.upper().startswith("WITH "):
-        return "WITH " + ctes + ",\n" + own[5:]
-    return "WITH " + ctes + "\n" + own
+        sql = own
+    elif own.upper().startswith("WITH "):
+        sql = "WITH " + ctes + ",\n" + own[5:]
+    else:
+        sql = "WITH " + ctes + "\n" + own
+    return sql.replace("$WS$", f"({_WS_SQL})")
 
 
 def oracle_queries() -> dict[str, str]:

@@ -34,21 +34,26 @@ def registry_fields(lines: DataFrame) -> DataFrame:
     CNPJ, ignoring case; they may repeat in mid-file.
     """
     status = F.coalesce(*[F.when(F.col("file_name") == f, F.lit(s)) for f, s in STATUS_BY_FILE.items()])
+    # fields present on the line (a ';' inside quotes does not count): present but empty is '', absent is null
+    n_fields = F.size(F.split(F.regexp_replace(F.col("line"), r'"(?:[^"]|"")*"', ""), ";"))
     parsed = lines.filter(strip_ws("line") != "").select(
-        "file_name", "line_no", status.alias("situacao"), split_fields().alias("p")
+        "file_name", "line_no", status.alias("situacao"), split_fields().alias("p"), n_fields.alias("_n")
     )
     header = F.coalesce(F.upper(strip_ws("p.f1")).startswith("REGISTRO"), F.lit(False)) | F.coalesce(
         F.upper(strip_ws("p.f2")).startswith("CNPJ"), F.lit(False)
     )
+    def field(i: int) -> F.Column:
+        return F.when(F.col("_n") >= i, F.coalesce(F.col(f"p.f{i}"), F.lit("")))
+
     return parsed.filter(~header).select(
         "file_name",
         "line_no",
         "situacao",
-        F.col("p.f1").alias("raw_registro"),
-        F.col("p.f2").alias("raw_cnpj"),
-        F.col("p.f3").alias("raw_name"),
-        F.col("p.f5").alias("raw_modalidade"),
-        F.col("p.f11").alias("raw_uf"),
+        field(1).alias("raw_registro"),
+        field(2).alias("raw_cnpj"),
+        field(3).alias("raw_name"),
+        field(5).alias("raw_modalidade"),
+        field(11).alias("raw_uf"),
     )
 
 
