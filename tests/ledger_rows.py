@@ -18,7 +18,7 @@ def line(archive, member, no, reg, desc, amount, header=H, overflow=None, data="
 
 
 def sample_lines():
-    a = "1T2025.zip"
+    a = "amostra_1T2025.zip"
     return [
         line(a, "1T2025.csv", 2, "100001", "EVENTOS CONHECIDOS", "1.000,50"),
         line(a, "1T2025.csv", 3, " 000100001 ", "Sinistros a liquidar", "499,50"),
