@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -17,17 +19,19 @@ ORDERED = {"most_requested_operators", "approx_top_search_terms", "top_states",
 PLACES = {"state_distribution": 2, "period_mean": 6, "global_stats": 6, "quarter_over_quarter_change": 2}
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+# sf0.01, and the small copy with nulls, repeated rows and repeated keys
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_matches_reference_sql(spark, duck, sf001, name):
-    expected = duck.execute(oracle_queries()[name]).fetchall()
-    got = getattr(jobs, name)(spark, sf001).collect()
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    expected = duck(path).execute(oracle_queries()[name]).fetchall()
+    got = getattr(jobs, name)(spark, path).collect()
     ok, msg = same_rows(got, expected, ordered=name in ORDERED, places=PLACES.get(name))
     assert ok, f"{name}: {msg}"
