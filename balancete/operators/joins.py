@@ -10,14 +10,18 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_rows: int = BROADCAST_MAX_ROWS, where: F.Column | None = None) -> DataFrame:
     """Join `big` to a side expected to be small, broadcasting it only when its size is proven.
 
     The small side is checkpointed to the shared checkpoint folder (so it is
     computed once and its lineage is cut) and counted; within `max_rows` it
     is broadcast, beyond that the join falls back to a shuffle join.
+    `where` filters the small side after the checkpoint, so the optimizer
+    does not copy that filter onto every row of the big side.
     """
     s = small.checkpoint()
+    if where is not None:
+        s = s.filter(where)
     if s.count() <= max_rows:
         return big.join(F.broadcast(s), on, how)
     return big.join(s, on, how)

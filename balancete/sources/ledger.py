@@ -89,8 +89,8 @@ def ingestible_lines(lines: DataFrame) -> DataFrame:
     The member attributes are computed once per member and joined back, so
     no per-line work depends on the (long, repeated) header text.
     """
-    members = member_attributes(lines).filter(F.col("header_ok") & F.col("ano").isNotNull()).drop("header_ok")
-    return join_small(lines, members, MEMBER_KEY)
+    ok = F.col("header_ok") & F.col("ano").isNotNull()
+    return join_small(lines, member_attributes(lines), MEMBER_KEY, where=ok).drop("header_ok")
 
 
 def expense_or_surplus_lines(lines: DataFrame) -> DataFrame:
@@ -117,8 +117,11 @@ def expense_or_surplus_lines(lines: DataFrame) -> DataFrame:
 def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per line identity (archive, member, line_no).
 
-    Copies of a line are equal in every column, so keeping any one is exact.
-    The key is nearly unique, so this shuffle is free of skew even when one
-    operator holds a large share of all lines.
+    Copies of a line are equal in every column, and every derived column is
+    a function of the line, so a whole-row distinct over the narrow derived
+    columns keeps exactly one row per identity. It hash-aggregates with no
+    buffer (no sort), and its keys include the nearly unique line identity,
+    so the shuffle is free of skew even when one operator holds a large share
+    of all lines.
     """
-    return df.dropDuplicates(LINE_KEY)
+    return df.distinct()
