@@ -101,16 +101,29 @@ def latest_periods(facts: DataFrame, n: int = 3) -> list[tuple[int, int]]:
     return [(int(r["ano"]), int(r["trimestre"])) for r in rows]
 
 
+def latest_periods_frame(facts: DataFrame, n: int = 3) -> DataFrame:
+    """The n latest (ano, trimestre) present, as a DataFrame of at most n rows.
+
+    The window is unpartitioned but runs over distinct quarters only, a few rows per year.
+    """
+    p = facts.select("ano", "trimestre").distinct()
+    w = Window.orderBy(F.desc("ano"), F.desc("trimestre"))
+    return p.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
+
+
 def flag_above_mean(facts: DataFrame, periods: list[tuple[int, int]] | None = None) -> DataFrame:
     """Fact rows of the selected quarters, flagged 1 when strictly above their quarter's mean.
 
     The comparison is exact, `v * n > sum`, so the rounded mean never decides a flag.
     The per-quarter means are one row per quarter, a broadcast of fixed size.
+    Default periods: the latest three present, chosen inside the plan.
     """
     if periods is None:
-        periods = latest_periods(facts)
-    keys = [y * 10 + q for y, q in periods]
-    f = with_period(facts).filter(F.col("periodo").isin(keys))
+        # at most three rows, so the broadcast has a fixed bound
+        f = facts.join(F.broadcast(latest_periods_frame(facts)), ["ano", "trimestre"])
+    else:
+        keys = [y * 10 + q for y, q in periods]
+        f = with_period(facts).filter(F.col("periodo").isin(keys))
     means = f.groupBy("ano", "trimestre").agg(F.sum("vl_saldo_final").alias("_s"), F.count("*").alias("_n"))
     means = means.select(
         "ano", "trimestre", "_s", "_n", mean_rounded(F.col("_s"), F.col("_n"), 6, "decimal(26,6)").alias("media_geral")
