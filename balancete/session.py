@@ -7,7 +7,9 @@ directory per run, so a rerun never overwrites what another run is reading.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +20,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in spark.checkpoint.dir."""
+    """The shared folder the cluster names in spark.checkpoint.dir.
+
+    Where it is unset and Spark runs in this one process (`local` master), a temporary folder takes its place.
+    """
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder that all executors share")
+        d = tempfile.mkdtemp(prefix="balancete-")
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
@@ -31,6 +39,25 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/balancete/{job}/run-{uuid.uuid4().hex}"
 
 
+class Stored(NamedTuple):
+    """An intermediate result that is written, so that a lost executor costs no recomputation, and its folder."""
+
+    frame: DataFrame
+    path: str
+
+    def discard(self) -> None:
+        """Delete the files; nothing may read `frame` afterwards."""
+        fs, p = _fs(self.frame.sparkSession, self.path)
+        fs.delete(p, True)
+
+
+def store(df: DataFrame, job: str) -> Stored:
+    """Write a result as Parquet into a new folder below the shared one and read it back."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return Stored(df.sparkSession.read.schema(df.schema).parquet(path), path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
