@@ -21,7 +21,7 @@ from pyspark.sql.functions import arrow_udf
 from balancete.llm.words import as_binary, ragged, slices, text_bytes, word_starts
 
 #: Distinct words kept by a worker before its table starts anew.
-TABLE_WORDS = 1_500_000
+TABLE_WORDS = 600_000
 _NEVER = np.iinfo(np.int32).max
 _PLAIN = "^ ?[A-Za-z\\x{C0}-\\x{D6}\\x{D8}-\\x{F6}\\x{F8}-\\x{FF}]+$"
 _PROBE = "The plain word, a naïve Été; it's 42\nDon't  stop.\n\n x_y (ok) ÀB\tz "
@@ -199,9 +199,26 @@ def _joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 @lru_cache(maxsize=4)
 def word_table(path: str) -> WordTable:
     """The worker's table for a tokenizer file; it serves all tasks that the worker runs."""
+    pa.set_memory_pool(pa.system_memory_pool())  # gives memory back between batches
     return WordTable(path)
 
 
+def _encoded(texts: pa.Array, path: str) -> pa.Array:
+    parts = []
+    for part in slices(texts):
+        ids, offsets = word_table(path).encode(part)
+        parts.append(as_binary(ids.astype("<u4", copy=False).view(np.uint8), offsets * 4).cast(pa.binary()))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+
+
+def _decoded(coded: pa.Array, path: str) -> pa.Array:
+    parts = []
+    for part in slices(coded.fill_null(b"")):
+        data, offsets = text_bytes(part)
+        parts.append(word_table(path).decode(np.frombuffer(data.tobytes(), "<u4"), offsets // 4))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
 def encode(text: Column | str, path: str) -> Column:
     """Token ids of a text column as the tokenizer file at `path` gives them, without added special tokens.
 
@@ -211,11 +228,7 @@ def encode(text: Column | str, path: str) -> Column:
 
     @arrow_udf("binary")
     def ids_of(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(texts):
-            ids, offsets = word_table(path).encode(part)
-            parts.append(as_binary(ids.astype("<u4").view(np.uint8), offsets * 4).cast(pa.binary()))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+        return _encoded(texts, path)
 
     return ids_of(text)
 
@@ -225,11 +238,17 @@ def decode(ids: Column | str, path: str) -> Column:
 
     @arrow_udf("string")
     def text_of(coded: pa.Array) -> pa.Array:
-        coded = coded.fill_null(b"")
-        parts = []
-        for part in slices(coded):
-            data, offsets = text_bytes(part)
-            parts.append(word_table(path).decode(np.frombuffer(data.tobytes(), "<u4"), offsets // 4))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+        return _decoded(coded, path)
 
     return text_of(ids)
+
+
+def round_trip(text: Column | str, path: str) -> Column:
+    """Struct of `ids` as `encode` gives them and the `text` that `decode` makes of these, in one pass over the texts."""
+
+    @arrow_udf("struct<ids: binary, text: string>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, path)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, path)], names=["ids", "text"])
+
+    return there_and_back(text)

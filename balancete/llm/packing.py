@@ -81,7 +81,7 @@ def token_windows(text: Column | str, path: str, capacity: int = WINDOW, end_id:
             counts = -(-lengths // capacity)
             first = np.r_[0, np.cumsum(counts)]
             starts = np.repeat(offsets[:-1] - capacity * first[:-1], counts) + capacity * np.arange(first[-1])
-            pieces = as_binary(ids.astype("<u4").view(np.uint8), 4 * np.r_[starts, offsets[-1]]).cast(pa.binary())
+            pieces = as_binary(ids.astype("<u4", copy=False).view(np.uint8), 4 * np.r_[starts, offsets[-1]]).cast(pa.binary())
             parts.append(pa.ListArray.from_arrays(pa.array(first, pa.int32()), pieces))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.binary()))
 
@@ -91,13 +91,11 @@ def token_windows(text: Column | str, path: str, capacity: int = WINDOW, end_id:
 def pieces(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = WINDOW, end_id: int | None = None) -> DataFrame:
     """One row per piece of each document: the id, `start` in its document, `length`, `doc_tokens` and the `ids` themselves."""
     cut = docs.select(F.col(id_col), token_windows(F.col(text_col), path, capacity, end_id).alias("windows"))
-    size = F.octet_length("ids") / 4
-    total = (F.size("windows") - 1) * capacity + F.octet_length(F.element_at("windows", -1)) / 4
-    return (
-        cut.filter(F.size("windows") > 0)
-        .select(F.col(id_col), total.cast("long").alias("doc_tokens"), F.posexplode("windows").alias("place", "ids"))
-        .select(F.col(id_col), (F.col("place").cast("long") * capacity).alias("start"), size.cast("long").alias("length"), "doc_tokens", "ids")
-    )
+    before = F.when(F.size("windows") > 1, (F.size("windows") - 1) * capacity).otherwise(0)
+    # the outer form, as Spark would filter on the windows before exploding and compute them twice for it
+    each = cut.select(F.col(id_col), before.cast("long").alias("before"), F.try_element_at("windows", F.lit(-1)).alias("last"), F.posexplode_outer("windows").alias("place", "ids")).filter("ids is not null")
+    ids = lambda column: F.shiftright(F.octet_length(column), 2).cast("long")
+    return each.select(F.col(id_col), (F.col("place").cast("long") * capacity).alias("start"), ids("ids").alias("length"), (F.col("before") + ids("last")).alias("doc_tokens"), "ids")
 
 
 def pack(items: DataFrame, keys: list[str], capacity: int = WINDOW, length_col: str = "length") -> DataFrame:

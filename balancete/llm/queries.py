@@ -43,14 +43,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text that they decode to."""
-    path = tokenizer_file(BYTE_BPE)
-    coded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", path).alias("ids"))
-    decoded = coded.select("doc_id", "ids", bpe.decode("ids", path).alias("decoded"))
-    return decoded.select(
+    both = read_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip("text", tokenizer_file(BYTE_BPE)).alias("both"))
+    return both.select(
         "doc_id",
-        F.shiftright(F.octet_length("ids"), 2).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.shiftright(F.octet_length("both.ids"), 2).cast("long").alias("n_tokens"),
+        F.sha2("both.ids", 256).alias("ids_sha256"),
+        F.sha2("both.text", 256).alias("decoded_sha256"),
     )
 
 
