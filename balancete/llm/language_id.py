@@ -24,6 +24,8 @@ from balancete.llm.words import slices
 #: Letters in an n-gram; a blank stands for everything between words.
 LETTERS = 3
 SLOTS, HASHES = 1 << 20, 2
+#: Bytes of text whose n-grams are held at once.
+SLICE = 1 << 20
 #: Documents of each language to learn from.
 DOCUMENTS = 3000
 #: An n-gram belongs to a language if it has this share of the language's n-grams, and of the share it has where it is most frequent.
@@ -114,7 +116,7 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in pc.unique(batch["label"]).to_pylist():
-                for part in slices(batch["text_"].filter(pc.equal(batch["label"], label))):
+                for part in slices(batch["text_"].filter(pc.equal(batch["label"], label)), SLICE):
                     grams, counts = np.unique(ngrams(part)[0], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array([label] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts)], names=["label", "gram", "n"])
 
@@ -146,7 +148,7 @@ def language(text: Column | str, languages: Languages) -> Column:
     @arrow_udf("struct<lang: string, score: double>")
     def decide(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for part in slices(texts):
+        for part in slices(texts, SLICE):
             found = shared.value.decide(part)
             names += found[0]
             scores += found[1].tolist()

@@ -20,6 +20,8 @@ from balancete.llm.sampling import sample_of_each
 from balancete.llm.words import slices, text_bytes, word_starts
 
 FEATURES = 1 << 18
+#: Bytes of text whose n-grams are held at once.
+SLICE = 1 << 20
 #: Documents of each label to learn from.
 DOCUMENTS = 4000
 PENALTY, ROUNDS = 1.0, 12
@@ -141,7 +143,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     @arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
         out = []
-        for part in slices(texts):
+        for part in slices(texts, SLICE):
             found, offsets = indicators(part)
             out += [found[a:b].astype("<u4").tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         return pa.array(out, pa.binary())
@@ -158,6 +160,6 @@ def quality(text: Column | str, model: Model) -> Column:
 
     @arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([shared.value.score(p) for p in slices(texts)]) if len(texts) else [], pa.float64())
+        return pa.array(np.concatenate([shared.value.score(p) for p in slices(texts, SLICE)]) if len(texts) else [], pa.float64())
 
     return score(text)

@@ -12,11 +12,17 @@ def held_out(id_col: Column | str, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(value.cast("string").cast("binary")) % folds == 0, F.lit(True))
 
 
-def sample_of_each(labelled: DataFrame, id_col: str, label_col: str, most: int) -> DataFrame:
-    """At most `most` ids of each label, chosen by a hash; ids with a null label are left out.
+def sample_of_each(labelled: DataFrame, id_col: str, label_col: str, most: int, ranges: int = 1 << 16) -> DataFrame:
+    """At most `most` ids of each label, those with the smallest hashes; rows with a null id or label are left out.
 
-    The rank is cut off before the shuffle, so a frequent label costs no more than `most` rows for each task.
+    Counts for each label and range of hashes tell beyond which range no row can be among them, so only about
+    `most` rows of a label are ranked, however many have it.
     """
     named = labelled.select(F.col(id_col).alias("sample_id"), F.col(label_col).alias("label")).filter("sample_id is not null and label is not null")
-    order = Window.partitionBy("label").orderBy(F.xxhash64("sample_id"), "sample_id")
-    return named.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most).drop("place")
+    named = named.withColumn("range", F.pmod(F.xxhash64("sample_id"), F.lit(ranges)))
+    upto = Window.partitionBy("label").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = named.groupBy("label", "range").count().withColumn("before", F.coalesce(F.sum("count").over(upto), F.lit(0)))
+    last = counts.filter(F.col("before") < most).groupBy("label").agg(F.max("range").alias("last"))
+    order = Window.partitionBy("label").orderBy("range", "sample_id")
+    near = named.join(last, "label").filter(F.col("range") <= F.col("last"))
+    return near.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most).select("sample_id", "label")
