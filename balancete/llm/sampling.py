@@ -22,7 +22,7 @@ def sample_of_each(labelled: DataFrame, id_col: str, label_col: str, most: int,
     named = named.withColumn("range", F.pmod(F.xxhash64("sample_id"), F.lit(ranges)))
     upto = Window.partitionBy("label").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     counts = named.groupBy("label", "range").count().withColumn("before", F.coalesce(F.sum("count").over(upto), F.lit(0)))
-    last = counts.filter(F.col("before") < most).groupBy("label").agg(F.max("range").alias("last"))
+    last = counts.filter(F.col("before") < most).groupBy("label").agg(F.max("range").alias("last"))  # one row for each label
     order = Window.partitionBy("label").orderBy("range", "sample_id")
-    near = named.join(last, "label").filter(F.col("range") <= F.col("last"))
+    near = named.join(F.broadcast(last), "label").filter(F.col("range") <= F.col("last"))
     return near.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most).select("sample_id", "label")
