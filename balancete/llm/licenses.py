@@ -1,6 +1,6 @@
 """Licence mentions in texts by ordered signature rules.
 
-Every rule is a regular expression over a text's words, with a keyword that must occur before it is tried, and a
+Every rule is a regular expression over a text's words, with keywords that must occur before it is tried, and a
 priority. Texts are written out as numbered words, so a match tells at which word it begins. Of overlapping
 detections the one that lies within another of the same or a higher priority is dropped. Only built-in functions
 are used, and all of it happens within a document's own row.
@@ -8,6 +8,7 @@ are used, and all of it happens within a document's own row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -20,9 +21,13 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 class Rule(NamedTuple):
-    """`pattern` is over lower-case words with one blank between them; 0 is the highest priority."""
+    """`pattern` is over lower-case words with one blank between them; 0 is the highest priority.
+
+    A match holds one of the `anchors`, which are whole words, and a word that begins with `keyword`.
+    """
 
     label: str
+    anchors: tuple[str, ...]
     keyword: str
     pattern: str
     priority: int
@@ -30,9 +35,9 @@ class Rule(NamedTuple):
 
 #: Plain phrases that always count.
 PHRASES = [
-    Rule("cc-by", "cc", "cc by", 0),
-    Rule("gpl", "public", "general public license", 0),
-    Rule("reserved", "reserved", "all rights reserved", 0),
+    Rule("cc-by", ("cc",), "cc", "cc by", 0),
+    Rule("gpl", ("license",), "public", "general public license", 0),
+    Rule("reserved", ("reserved",), "reserved", "all rights reserved", 0),
 ]
 
 #: Label, keyword, full name in a notice, and SPDX identifier written as words.
@@ -77,13 +82,13 @@ LICENSES = [
     ("cc0-1.0", "cc0", "(cc0|creative commons zero)( 1 0)?( universal)?", "cc0 1 0"),
 ]
 
-#: Ways in which a text names a licence: the words around the name, and the priority.
+#: Ways in which a text names a licence: words of which one must occur, the words around the name, and the priority.
 NOTICES = [
-    ("(licensed|released|distributed|available|published|provided) under (the )?(terms of )?(the )?(conditions of )?(the )?{name}( licen[cs]e)?", 1),
-    ("subject to (the )?(terms of )?(the )?{name}( licen[cs]e)?", 1),
-    ("(governed|covered) by (the )?{name}( licen[cs]e)?", 1),
-    ("{name} licen[cs]e", 2),
-    ("licen[cs]e {name}", 2),
+    (("under",), "(licensed|released|distributed|available|published|provided) under (the )?(terms of )?(the )?(conditions of )?(the )?{name}( licen[cs]e)?", 1),
+    (("subject",), "subject to (the )?(terms of )?(the )?{name}( licen[cs]e)?", 1),
+    (("governed", "covered"), "(governed|covered) by (the )?{name}( licen[cs]e)?", 1),
+    (("license", "licence"), "{name} licen[cs]e", 2),
+    (("license", "licence"), "licen[cs]e {name}", 2),
 ]
 SPDX = "spdx license identifier {id}"
 
@@ -95,15 +100,15 @@ def default_rules() -> list[Rule]:
     """Every phrase, and every licence in each way a text may name it."""
     rules = list(PHRASES)
     for label, keyword, name, identifier in LICENSES:
-        rules += [Rule(label, keyword, notice.format(name=name), priority) for notice, priority in NOTICES]
-        rules.append(Rule(label, "spdx", SPDX.format(id=identifier), 1))
+        rules += [Rule(label, anchors, keyword, notice.format(name=name), priority) for anchors, notice, priority in NOTICES]
+        rules.append(Rule(label, ("spdx",), "spdx", SPDX.format(id=identifier), 1))
     for part, title, code in CC_PARTS:
-        rules.append(Rule(f"cc-by{part}", "cc", f"cc by{code}( [1-4] [05])?( international| unported)?", 1))
-        rules.append(Rule(f"cc-by{part}", "creative", f"creative commons attribution{title}( [1-4] [05])?( international| unported)?( public)?( licen[cs]e)?", 1))
+        rules.append(Rule(f"cc-by{part}", ("cc",), "cc", f"cc by{code}( [1-4] [05])?( international| unported)?", 1))
+        rules.append(Rule(f"cc-by{part}", ("creative",), "creative", f"creative commons attribution{title}( [1-4] [05])?( international| unported)?( public)?( licen[cs]e)?", 1))
     rules += [
-        Rule("public-domain", "domain", "(in|into|to) the public domain", 1),
-        Rule("proprietary", "proprietary", "proprietary and confidential", 1),
-        Rule("proprietary", "permission", "(may not|not) be (reproduced|copied|redistributed) without( prior| written| prior written)? permission", 1),
+        Rule("public-domain", ("domain",), "domain", "(in|into|to) the public domain", 1),
+        Rule("proprietary", ("proprietary",), "proprietary", "proprietary and confidential", 1),
+        Rule("proprietary", ("permission",), "permission", "(may not|not) be (reproduced|copied|redistributed) without( prior| written| prior written)? permission", 1),
     ]
     return rules
 
@@ -121,17 +126,21 @@ def detections(text: Column | str, rules: list[Rule] | None = None) -> Column:
     last are a detection's words. Detections of priority 0 are always kept. Null and empty texts have none.
     """
     rules = default_rules() if rules is None else rules
-    text = lower_ascii(F.col(text) if isinstance(text, str) else text)
-    words = F.array_remove(F.split(text, BETWEEN_WORDS), "")
-    return F.struct(F.size(words).cast("long").alias("n_words"), _found(text, words, rules).alias("found"))
+
+    def scan(lowered: Column) -> Column:
+        words = F.array_remove(F.split(lowered, BETWEEN_WORDS), "")
+        return _once(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _found(w, rules).alias("found")))
+
+    return _once(lower_ascii(F.col(text) if isinstance(text, str) else text), scan)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of a value that is computed once, however often `use` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _found(text: Column, words: Column, rules: list[Rule]) -> Column:
-    keywords = sorted({r.keyword for r in rules})
-    shortest = [k for k in keywords if not any(o != k and o in k for o in keywords)]
-    may_match = F.lit(False)
-    for k in shortest:
-        may_match = may_match | F.contains(text, F.lit(k))
+def _found(words: Column, rules: list[Rule]) -> Column:
+    may_match = F.arrays_overlap(words, F.array(*map(F.lit, sorted({a for r in rules for a in r.anchors}))))
     numbered = F.concat(F.lit(" "), F.array_join(F.transform(words, lambda w, i: F.concat(i.cast("string"), F.lit(":"), w)), " "), F.lit(" "))
     table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(f":{r.keyword}").alias("keyword"), F.lit(_numbered(r.pattern)).alias("pattern"), F.lit(r.priority).alias("priority")) for r in rules])
 
@@ -144,8 +153,7 @@ def _found(text: Column, words: Column, rules: list[Rule]) -> Column:
 
         return F.when(F.contains(line, rule["keyword"]), F.transform(F.regexp_extract_all(line, rule["pattern"], F.lit(0)), place)).otherwise(F.array().cast(_KIND))
 
-    # in one-element lists, as lambdas are the way to name a value within an expression
-    every = F.flatten(F.transform(F.array(numbered), lambda line: F.flatten(F.transform(table, lambda rule: places(rule, line)))))
+    every = _once(numbered, lambda line: F.flatten(F.transform(table, lambda rule: places(rule, line))))
     kept = F.aggregate(F.array_sort(every), _start(), _keep_unless_within, lambda state: state["kept"])
     result = F.transform(kept, lambda d: F.struct(d["first"].alias("first"), (-d["ends"]).alias("last"), d["priority"].alias("priority"), d["label"].alias("label"), d["phrase"].alias("phrase")))
     return F.when(may_match, result).otherwise(F.array().cast("array<struct<first:int,last:int,priority:int,label:string,phrase:string>>"))
