@@ -101,6 +101,8 @@ def default_rules() -> list[Rule]:
     rules = list(PHRASES)
     for label, keyword, name, identifier in LICENSES:
         rules += [Rule(label, anchors, keyword, notice.format(name=name), priority) for anchors, notice, priority in NOTICES]
+        if "licen" in name:  # the name says what it is
+            rules.append(Rule(label, ("license", "licence"), keyword, name, 2))
         rules.append(Rule(label, ("spdx",), "spdx", SPDX.format(id=identifier), 1))
     for part, title, code in CC_PARTS:
         rules.append(Rule(f"cc-by{part}", ("cc",), "cc", f"cc by{code}( [1-4] [05])?( international| unported)?", 1))
