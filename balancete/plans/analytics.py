@@ -75,27 +75,30 @@ def quarterly_operator_totals(facts: DataFrame, dimension: DataFrame) -> DataFra
 
 
 def expense_anomaly_flags(
-    facts: DataFrame, dimension: DataFrame, own_z: float = 3.0, peer_z: float = 3.5, min_history: int = 4
+    facts: DataFrame, dimension: DataFrame, own_z: float = 3.0, peer_z: float = 3.5, min_history: int = 4, min_peers: int = 5
 ) -> DataFrame:
     """Operator-quarters whose total departs sharply from the operator's own history or from its peers.
 
     Own history: z-score against the mean and deviation of the operator's
     *other* quarters (needs `min_history` of them). Peers: robust z-score
     (0.6745 * (x - median) / MAD) among operators of the same modality in the
-    same quarter. Both windows are bounded: one operator's quarters, or one
+    same quarter, of whom there must be `min_peers`. Where the others don't vary
+    at all, any other value is a departure and the score stays null.
+    `enough_history` and `enough_peers` tell whether a comparison was made.
+    Both windows are bounded: one operator's quarters, or one
     modality-quarter's approximate quantiles.
     """
     q = quarterly_operator_totals(facts, dimension).withColumn("x", F.col("total").cast("double"))
     w = Window.partitionBy("cnpj")
-    n = F.count("x").over(w)
-    s1 = F.sum("x").over(w)
-    s2 = F.sum(F.col("x") * F.col("x")).over(w)
-    q = q.withColumn("_n", n - 1).withColumn("_s1", s1 - F.col("x")).withColumn("_s2", s2 - F.col("x") * F.col("x"))
-    own_mean = F.col("_s1") / F.col("_n")
-    own_var = (F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_n")) / (F.col("_n") - 1)
-    q = q.withColumn("own_mean", F.when(F.col("_n") >= min_history, own_mean)).withColumn(
-        "own_std", F.when(F.col("_n") >= min_history, F.sqrt(F.greatest(own_var, F.lit(0.0))))
-    )
+    # an operator's quarters are few, so the others of each are taken from a list and their moments in two passes
+    q = q.withColumn("_all", F.array_sort(F.collect_list("x").over(w)))
+    place = F.array_position("_all", F.col("x")).cast("int")
+    q = q.withColumn("_others", F.concat(F.slice("_all", F.lit(1), place - 1), F.slice("_all", place + 1, F.size("_all"))))
+    n = F.size("_others")
+    mean = F.aggregate("_others", F.lit(0.0), lambda s, v: s + v) / n
+    q = q.withColumn("enough_history", n >= min_history).withColumn("own_mean", F.when(n >= min_history, mean))
+    squares = F.aggregate("_others", F.lit(0.0), lambda s, v: s + (v - F.col("own_mean")) * (v - F.col("own_mean")))
+    q = q.withColumn("own_std", F.when(n >= F.greatest(F.lit(min_history), F.lit(2)), F.sqrt(squares / (n - 1))))
     q = q.withColumn(
         "own_z", F.when(F.col("own_std") > 0, (F.col("x") - F.col("own_mean")) / F.col("own_std"))
     )
@@ -110,8 +113,10 @@ def expense_anomaly_flags(
     q = q.withColumn(
         "peer_z", F.when(F.col("peer_mad") > 0, F.lit(0.6745) * (F.col("x") - F.col("peer_median")) / F.col("peer_mad"))
     )
-    flag_own = F.coalesce(F.abs("own_z") >= own_z, F.lit(False))
-    flag_peer = F.coalesce((F.abs("peer_z") >= peer_z) & (F.col("peer_n") >= 5), F.lit(False))
+    enough_peers = F.col("peer_n") >= min_peers
+    # where the others are all equal the deviation is 0, and any other value departs from them
+    flag_own = F.coalesce((F.abs("own_z") >= own_z) | ((F.col("own_std") == 0) & (F.col("x") != F.col("own_mean"))), F.lit(False))
+    flag_peer = enough_peers & F.coalesce((F.abs("peer_z") >= peer_z) | ((F.col("peer_mad") == 0) & (F.col("x") != F.col("peer_median"))), F.lit(False))
     return q.select(
         "cnpj", "modalidade", "ano", "trimestre",
         F.col("total").cast("decimal(32,2)").alias("total"),
@@ -119,6 +124,7 @@ def expense_anomaly_flags(
         F.round("peer_median", 2).alias("peer_median"), F.round("peer_mad", 2).alias("peer_mad"),
         F.round("peer_z", 3).alias("peer_z"),
         flag_own.alias("flag_own_history"), flag_peer.alias("flag_peers"), (flag_own | flag_peer).alias("flagged"),
+        "enough_history", enough_peers.alias("enough_peers"),
     )
 
 

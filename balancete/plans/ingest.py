@@ -12,17 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.sources.ledger import MEMBER_KEY, annotate_lines, distinct_lines, expense_or_surplus_lines
+from balancete.sources.ledger import MEMBER_KEY, distinct_lines, expense_or_surplus_lines
 
 TOTALS_COLUMNS = ["archive", "member", "registro_ans", "ano", "trimestre", "vl_saldo_final"]
 
 
-def usable_lines(lines: DataFrame) -> DataFrame:
-    """Distinct annotated lines of members whose header has the required columns and whose name has a period."""
-    a = annotate_lines(lines).filter(F.col("header_ok") & F.col("ano").isNotNull())
-    return distinct_lines(a)
-
-
 def member_group_stats(lines: DataFrame) -> DataFrame:
     """Per (archive, member, registration): expense sum and counts of expense, bad and surplus lines.
 

@@ -2,8 +2,10 @@
 
 A data folder holds `ledger_lines`, `registry_lines`, `operator_snapshot`,
 `lookup_requests`, `ledger_archives`, `listing_pages` and `fetch_log` as
-`<name>.parquet`. Each job returns a DataFrame; jobs that must write do so
-under a fresh run directory of the shared checkpoint folder.
+`<name>.parquet`. Each job returns a DataFrame. Jobs that keep tables or progress
+take the folder for these as `state`; by default it lies in the shared checkpoint
+folder, the same one for each run over a data folder, so a later run goes on from
+where the last one ended.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from balancete.operators.search import search_operators as _search
 from balancete.plans import lookups, quality, reports, requests
 from balancete.plans import warehouse as wh
 from balancete.plans.warehouse import ExpenseModel
-from balancete.session import read_table
+from balancete.session import read_table, state_dir
 from balancete.sources import archives as _archives
 from balancete.sources import listing as _listing
 
@@ -297,11 +299,11 @@ def scan_ledger_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- warehouse loads, exports and streaming (write under the shared folder) --
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Replace the warehouse tables in `state`, by default one lasting folder for each data folder."""
     from balancete.plans.load import load_warehouse as _load
-    from balancete.session import new_run_dir
 
-    return _load(spark, _model(spark, data_dir), new_run_dir(spark, "warehouse"))
+    return _load(spark, _model(spark, data_dir), state or state_dir(spark, "warehouse", data_dir))
 
 
 def export_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,35 +313,31 @@ def export_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export(spark, _model(spark, data_dir), new_run_dir(spark, "exports"))
 
 
-def stream_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from balancete.session import new_run_dir
+def stream_ledger_totals(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     from balancete.streaming.ledger_totals import run_ledger_totals
 
-    return run_ledger_totals(spark, data_dir, new_run_dir(spark, "ledger_stream"), pattern="ledger_lines.parquet")
+    return run_ledger_totals(spark, data_dir, state or state_dir(spark, "ledger_stream", data_dir), pattern="ledger_lines.parquet")
 
 
-def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    from balancete.session import new_run_dir
+def stream_registry_upsert(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     from balancete.streaming.registry_upsert import run_registry_upsert
 
     return run_registry_upsert(
-        spark, data_dir, read_table(spark, data_dir, "operator_snapshot"), new_run_dir(spark, "registry_stream"),
+        spark, data_dir, read_table(spark, data_dir, "operator_snapshot"), state or state_dir(spark, "registry_stream", data_dir),
         pattern="registry_lines.parquet",
     )
 
 
-def request_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    from balancete.session import new_run_dir
+def request_rate_by_hour(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     from balancete.streaming.request_rate import run_request_rate
 
-    return run_request_rate(spark, data_dir, new_run_dir(spark, "request_stream"), pattern="lookup_requests.parquet")
+    return run_request_rate(spark, data_dir, state or state_dir(spark, "request_stream", data_dir), pattern="lookup_requests.parquet")
 
 
-def incremental_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from balancete.session import new_run_dir
+def incremental_archive_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     from balancete.streaming.archive_ingest import ingest_new_archives
 
-    return ingest_new_archives(spark, read_table(spark, data_dir, "ledger_archives"), new_run_dir(spark, "archive_ingest"))
+    return ingest_new_archives(spark, read_table(spark, data_dir, "ledger_archives"), state or state_dir(spark, "archive_ingest", data_dir))
 
 
 # --- sketches, clusters, anomalies, forecasts ---------------------------------
@@ -383,7 +381,7 @@ def next_quarter_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.next_quarter_forecast(m.facts, m.dimension)
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Every stage in one job: listings to the fetch manifest, registries and ledgers to the three tables.
 
     Returns one row per produced table or manifest (step, name, row_count).
@@ -393,10 +391,9 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from balancete.plans.load import load_warehouse as _load
-    from balancete.session import new_run_dir
     from balancete.sources.sinks import VersionedTable
 
-    root = new_run_dir(spark, "full_refresh")
+    root = state or state_dir(spark, "full_refresh", data_dir)
     pages = read_table(spark, data_dir, "listing_pages")
     manifest = {
         "archives_to_fetch": _listing.refresh_new_files(pages, read_table(spark, data_dir, "fetch_log")),

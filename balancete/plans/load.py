@@ -1,22 +1,26 @@
-"""Loading the warehouse: checks first, then three versioned tables, then the pointers.
+"""Loading the warehouse: checks first, then the tables in a new version, then one pointer.
 
-Each table is staged in a new version directory, the constraint checks run
-on what was staged, and only when no rule is violated are the three
-pointers moved. A failed check therefore leaves the old tables current, and
-a rerun on the same input publishes identical tables.
+Only when no rule is violated are the tables written, together in a new version
+directory, and one pointer moved to it. A failed check or a stop on the way leaves
+the old tables current, all from one load, and a rerun publishes identical ones.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.plans.quality import check_constraints
 from balancete.plans.warehouse import ExpenseModel
+from balancete.session import store
 from balancete.sources.sinks import VersionedTable, write_csv
 
 TABLES = ("operadoras", "despesas_consolidadas", "despesas_agregadas")
 REJECTS = "despesas_rejeitadas"
+# Tasks that write one quarter's facts, at most.
+QUARTER_PARTS = 8
 
 
 class ConstraintViolation(RuntimeError):
@@ -26,38 +30,38 @@ class ConstraintViolation(RuntimeError):
 
 
 def load_warehouse(spark: SparkSession, model: ExpenseModel, root: str, strict: bool = True) -> DataFrame:
-    """Replace the three warehouse tables under `root` after the checks pass; return their row counts."""
-    tables = {
-        "operadoras": (model.dimension.sortWithinPartitions("cnpj"), None),
-        "despesas_consolidadas": (
-            model.facts.repartition("ano", "trimestre").sortWithinPartitions("cnpj"),
-            ["ano", "trimestre"],
-        ),
-        "despesas_agregadas": (model.summary_table, None),
-    }
-    staged = {}
-    for name, (df, parts) in tables.items():
-        staged[name] = VersionedTable(spark, f"{root}/{name}").stage(df, parts)
-    # rows that failed the fact load rules, each with the first rule it failed
-    rejects = VersionedTable(spark, f"{root}/{REJECTS}")
-    rejects_version = rejects.stage(model.rejects)
-    read = {n: spark.read.option("basePath", p).parquet(p) for n, p in staged.items()}
-    facts = read["despesas_consolidadas"].select(
-        "registro_ans", "cnpj", "razao_social", F.col("ano").cast("smallint"), F.col("trimestre").cast("smallint"),
-        "vl_saldo_final",
-    )
-    violations = check_constraints(read["operadoras"], facts, read["despesas_agregadas"]).collect()
+    """Replace the three warehouse tables under `root` after the checks pass; return their row counts.
+
+    The consolidated rows are stored once, and checks and tables are made from them. Nothing is written under
+    `root` when a check fails.
+    """
+    held = store(model.consolidated, "load")
+    model = type(model)(model.ledger_lines, model.registry_lines)
+    model.consolidated = held.frame
+    violations = check_constraints(model.dimension, model.facts, model.summary_table).collect()
     if violations and strict:
+        held.discard()
         raise ConstraintViolation([r.asDict() for r in violations])
-    for name, path in staged.items():
-        VersionedTable(spark, f"{root}/{name}").publish(path)
-    rejects.publish(rejects_version)
-    counts = [(n, read[n].count()) for n in TABLES]
+    version = f"{root}/v-{uuid.uuid4().hex}"
+    model.dimension.sortWithinPartitions("cnpj").write.parquet(f"{version}/operadoras")
+    # a quarter with many facts is written by several tasks
+    dealt = model.facts.repartition("ano", "trimestre", F.pmod(F.xxhash64("cnpj"), F.lit(QUARTER_PARTS)))
+    dealt.sortWithinPartitions("ano", "trimestre", "cnpj").write.partitionBy("ano", "trimestre").parquet(f"{version}/despesas_consolidadas")
+    model.summary_table.write.parquet(f"{version}/despesas_agregadas")
+    # rows that failed the fact load rules, each with the first rule it failed
+    model.rejects.write.parquet(f"{version}/{REJECTS}")
+    VersionedTable(spark, root).publish(version)
+    held.discard()
+    counts = [(n, read_warehouse_table(spark, root, n).count()) for n in TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def read_warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return VersionedTable(spark, f"{root}/{name}").read()
+    """A table of the warehouse as last published; all its tables come from the same load."""
+    version = VersionedTable(spark, root).current()
+    if version is None:
+        raise FileNotFoundError(f"no published warehouse under {root}")
+    return spark.read.parquet(f"{version}/{name}")
 
 
 def export_outputs(spark: SparkSession, model: ExpenseModel, root: str) -> DataFrame:

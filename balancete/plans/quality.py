@@ -56,8 +56,7 @@ def reject_bad_files(lines: DataFrame) -> DataFrame:
 
 def parse_amounts(lines: DataFrame) -> DataFrame:
     """Per distinct ledger line: its closing balance as a decimal, and whether the text is unparsable."""
-    a = annotate_lines(lines)
-    return distinct_lines(a).select(*LINE_KEY, "amount", "bad")
+    return distinct_lines(annotate_lines(lines).select(*LINE_KEY, "amount", "bad"))
 
 
 def duplicate_ledger_lines(lines: DataFrame) -> DataFrame:
@@ -93,7 +92,7 @@ def ingest_line_counts(lines: DataFrame) -> DataFrame:
     a = ingestible_lines(lines).select(
         *LINE_KEY, is_expense().alias("expense"), F.col("overflow").isNotNull().alias("surplus"), "vl_saldo_final"
     )
-    a = a.withColumn("bad", F.col("expense") & amount_is_bad("vl_saldo_final"))
+    a = a.withColumn("bad", F.col("expense") & amount_is_bad("vl_saldo_final")).drop("vl_saldo_final")
     d = distinct_lines(a)
     g = d.groupBy(*MEMBER_KEY).agg(
         F.count("*").alias("lines"),

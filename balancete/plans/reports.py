@@ -95,12 +95,6 @@ def period_mean(facts: DataFrame) -> DataFrame:
     return g.select("ano", "trimestre", mean_rounded(F.col("_s"), F.col("_n"), 6, "decimal(26,6)").alias("media_geral"))
 
 
-def latest_periods(facts: DataFrame, n: int = 3) -> list[tuple[int, int]]:
-    """The n latest (ano, trimestre) present in the facts (a tiny driver-side list)."""
-    rows = facts.select("ano", "trimestre").distinct().orderBy(F.desc("ano"), F.desc("trimestre")).limit(n).collect()
-    return [(int(r["ano"]), int(r["trimestre"])) for r in rows]
-
-
 def latest_periods_frame(facts: DataFrame, n: int = 3) -> DataFrame:
     """The n latest (ano, trimestre) present, as a DataFrame of at most n rows.
 

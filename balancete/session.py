@@ -1,12 +1,13 @@
 """Session-level helpers: table paths and the shared working folder.
 
-Jobs that write (warehouse loads, exports, streaming state) put their output
-under the cluster's shared checkpoint folder, `spark.checkpoint.dir`, in a new
-directory per run, so a rerun never overwrites what another run is reading.
+Jobs that write put their output under the cluster's shared checkpoint folder,
+`spark.checkpoint.dir`: exports and intermediate results in a new directory per
+run, tables and progress that later runs build on in one folder per job and data.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from typing import NamedTuple
@@ -39,6 +40,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/balancete/{job}/run-{uuid.uuid4().hex}"
 
 
+def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which a job over a data folder keeps its state from one run to the next."""
+    return f"{shared_dir(spark)}/balancete/{job}/state-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 class Stored(NamedTuple):
     """An intermediate result that is written, so that a lost executor costs no recomputation, and its folder."""
 

@@ -1,8 +1,8 @@
 """Raw ledger ZIP archives expanded into member lines on the executors.
 
 Spark has no ZIP reader, so each archive is opened with `zipfile` inside
-`mapInPandas`: one archive per step, members streamed line by line through
-the CSV module, and output yielded in bounded batches. An archive that
+`mapInPandas`: its checksums are verified first, then members are streamed line
+by line through the CSV module, and output is yielded in bounded batches. An archive that
 cannot be read yields exactly one error row and never fails the job.
 """
 
@@ -13,6 +13,7 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -31,47 +32,52 @@ FIELDS = {"reg_ans": "REG_ANS", "descricao": "DESCRICAO", "vl_saldo_final": "VL_
 _BATCH = 20_000
 
 
-def _archive_rows(name: str, content: bytes) -> list[dict]:
-    rows: list[dict] = []
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        for info in zf.infolist():
-            if info.is_dir() or not info.filename.lower().endswith(MEMBER_SUFFIXES):
-                continue
-            with zf.open(info) as raw:
-                text = io.TextIOWrapper(raw, encoding="latin-1", newline="")
-                reader = csv.reader(text, delimiter=";", quotechar='"')
-                header: list[str] | None = None
-                start = 1
-                for rec in reader:
-                    line_no, start = start, reader.line_num + 1
-                    if not rec or rec == [""]:
-                        continue
-                    if header is None:
-                        header = rec
-                        pos = {k: (header.index(v) if v in header else None) for k, v in FIELDS.items()}
-                        continue
-                    row = {"archive_name": name, "member": info.filename, "line_no": line_no, "error": None}
-                    for k, i in pos.items():
-                        row[k] = rec[i] if i is not None and i < len(rec) else None
-                    rows.append(row)
-    return rows
+def _members(zf: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    return [i for i in zf.infolist() if not i.is_dir() and i.filename.lower().endswith(MEMBER_SUFFIXES)]
+
+
+def _check(zf: zipfile.ZipFile) -> None:
+    """Read every member once, which verifies its checksum, and keep nothing."""
+    for info in _members(zf):
+        with zf.open(info) as raw:
+            while raw.read(1 << 20):
+                pass
+
+
+def _archive_rows(name: str, zf: zipfile.ZipFile) -> Iterator[tuple]:
+    csv.field_size_limit(sys.maxsize)  # a description may be of any length
+    for info in _members(zf):
+        with zf.open(info) as raw:
+            reader = csv.reader(io.TextIOWrapper(raw, encoding="latin-1", newline=""), delimiter=";", quotechar='"')
+            places: list[int | None] | None = None
+            start = 1
+            for rec in reader:
+                line_no, start = start, reader.line_num + 1
+                if not rec or rec == [""]:
+                    continue
+                if places is None:
+                    places = [rec.index(v) if v in rec else None for v in FIELDS.values()]
+                    continue
+                yield (name, info.filename, line_no, *(rec[i] if i is not None and i < len(rec) else None for i in places), None)
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=["archive_name", "member", "line_no", *FIELDS, "error"])
+    return out.astype({"line_no": "Int64"})
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["archive_name", "member", "line_no", "reg_ans", "descricao", "vl_saldo_final", "error"]
     for pdf in batches:
         for name, content in zip(pdf["archive_name"], pdf["content"]):
             try:
-                rows = _archive_rows(name, bytes(content))
+                zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
+                _check(zf)
             except Exception as e:  # any unreadable archive becomes one error row
-                rows = [dict(archive_name=name, member=None, line_no=None, reg_ans=None, descricao=None,
-                             vl_saldo_final=None, error=f"{type(e).__name__}: {e}")]
-            for i in range(0, max(len(rows), 1), _BATCH):
-                chunk = rows[i : i + _BATCH]
-                if chunk:
-                    out = pd.DataFrame(chunk, columns=cols)
-                    out["line_no"] = out["line_no"].astype("Int64")
-                    yield out
+                yield _frame([(name, None, None, None, None, None, f"{type(e).__name__}: {e}")])
+                continue
+            rows = _archive_rows(name, zf)
+            while chunk := list(islice(rows, _BATCH)):
+                yield _frame(chunk)
 
 
 def scan_ledger_archives(archives: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.operators.joins import join_small
-
 from balancete.functions import amount_is_bad, member_period, parse_amount, registration_key
 from balancete.functions.amounts import amount_text
 
@@ -84,13 +82,9 @@ def member_attributes(lines: DataFrame) -> DataFrame:
 
 
 def ingestible_lines(lines: DataFrame) -> DataFrame:
-    """Lines of members with the required header columns and a period, with ano and trimestre.
-
-    The member attributes are computed once per member and joined back, so
-    no per-line work depends on the (long, repeated) header text.
-    """
-    ok = F.col("header_ok") & F.col("ano").isNotNull()
-    return join_small(lines, member_attributes(lines), MEMBER_KEY, where=ok).drop("header_ok")
+    """Lines of members with the required header columns and a period, with ano and trimestre."""
+    ano, tri = member_period("member")
+    return lines.filter(header_has_required()).withColumn("ano", ano).withColumn("trimestre", tri).filter(F.col("ano").isNotNull())
 
 
 def expense_or_surplus_lines(lines: DataFrame) -> DataFrame:

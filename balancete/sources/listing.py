@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# <a ... href="x"> or href='x', tag and attribute in any case; group 2 is the target
-_ANCHOR = r"""(?is)<a\b[^>]*?\bhref\s*=\s*(["'])(.*?)\1"""
+# <a ... href="x"> or href='x', tag and attribute in any case; group 2 is the target. The attributes before it
+# are passed whole, so neither data-href nor a '>' or href= inside a quoted value is mistaken for it.
+_ANCHOR = (
+    r"""(?is)<a(?:\s+(?!href[\s=])[^\s=>"']++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+)*+"""
+    r"""\s+href\s*=\s*(["'])(.*?)\1"""
+)
 _COMMENT = r"(?s)<!--.*?-->"
 _SCRIPT = r"(?is)<script\b.*?</script\s*>"
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
@@ -27,10 +31,24 @@ def resolve_url(base, href):
         F.when(href.rlike(_SCHEME), href)
         .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
         .when(href.startswith("/"), F.concat(origin, href))
-        .otherwise(F.concat(base, href))
+        .otherwise(_without_dots(F.concat(base, href)))
     )
 
 
+def _without_dots(url):
+    """The URL with the path segments '.' and '..' carried out; '..' never leaves the host."""
+    parts = F.split(url, "/")
+    up, here = F.lit(".."), F.lit(".")
+    host, path = F.slice(parts, 1, 3), F.slice(parts, 4, F.greatest(F.size(parts) - 3, F.lit(0)))
+    step = lambda done, p: (
+        F.when(p == up, F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(p == here, done).otherwise(F.concat(done, F.array(p)))
+    )
+    walked = F.aggregate(path, F.array().cast("array<string>"), step)
+    last = F.element_at(parts, -1)
+    whole = F.concat(host, walked, F.when(last.isin("..", "."), F.array(F.lit(""))).otherwise(F.array().cast("array<string>")))
+    return F.when(F.exists(path, lambda p: p.isin("..", ".")), F.array_join(whole, "/")).otherwise(url)
+
+
 def extract_listing_links(pages: DataFrame) -> DataFrame:
     """Every anchor target of every page (comments and scripts ignored), with its resolved URL.
 

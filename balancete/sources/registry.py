@@ -34,8 +34,9 @@ def registry_fields(lines: DataFrame) -> DataFrame:
     CNPJ, ignoring case; they may repeat in mid-file.
     """
     status = F.coalesce(*[F.when(F.col("file_name") == f, F.lit(s)) for f, s in STATUS_BY_FILE.items()])
-    # fields present on the line (a ';' inside quotes does not count): present but empty is '', absent is null
-    n_fields = F.size(F.split(F.regexp_replace(F.col("line"), r'"(?:[^"]|"")*"', ""), ";"))
+    # fields present on the line (a ';' inside quotes does not count; doubled quotes are two neighbouring
+    # matches): present but empty is '', absent is null
+    n_fields = F.size(F.split(F.regexp_replace(F.col("line"), r'"[^"]*"', ""), ";"))
     parsed = lines.filter(strip_ws("line") != "").select(
         "file_name", "line_no", status.alias("situacao"), split_fields().alias("p"), n_fields.alias("_n")
     )

@@ -42,10 +42,8 @@ def ingest_new_archives(
     run_id = uuid.uuid4().hex
     out = f"{state_dir}/runs/run_id={run_id}"
     scan_ledger_archives(todo).write.mode("errorifexists").parquet(out)
-    written = spark.read.parquet(out)
-    good = written.groupBy("archive_name").agg(F.count_if(F.col("error").isNotNull()).alias("bad")).filter(
-        F.col("bad") == 0
-    )
+    bad = spark.read.parquet(out).filter(F.col("error").isNotNull()).select("archive_name")
+    good = todo.select("archive_name").join(bad, "archive_name", "left_anti")  # those without a data line too
     # the commit: only after the run's rows are durably written
     good.select("archive_name", F.lit(run_id).alias("run_id")).write.mode("errorifexists").parquet(
         f"{state_dir}/commits/{run_id}"

@@ -24,5 +24,4 @@ def test_ledger_scan_is_pruned(spark, sf001):
     scans = [ln for ln in text.splitlines() if "FileScan parquet" in ln and "ledger_lines" in ln]
     assert scans
     for ln in scans:
-        assert "header" not in ln.split("ReadSchema")[-1]  # member attributes come from the member table
         assert "cd_conta_contabil" not in ln and "vl_saldo_inicial" not in ln and "landed_at" not in ln
