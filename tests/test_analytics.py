@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from balancete.operators.graph import connected_components
 from balancete.plans.analytics import (
     approx_amount_quantiles,
     approx_operators_per_quarter,
+    expense_anomaly_flags,
     next_quarter_forecast,
     operator_identity_clusters,
 )
@@ -65,7 +68,7 @@ def test_forecast_matches_least_squares(spark, sf001):
     by = {}
     for r in q:
         by.setdefault(r["cnpj"], []).append((r["ano"] * 4 + r["trimestre"] - 1, float(r["t"])))
-    for cnpj, pts in list(by.items())[:40]:
+    for cnpj, pts in by.items():
         pts.sort()
         nt = pts[-1][0] + 1
         if len(pts) >= 2:
@@ -75,3 +78,19 @@ def test_forecast_matches_least_squares(spark, sf001):
             want = pts[-1][1]
         assert abs(float(fc[cnpj]["forecast"]) - want) <= max(0.02, 1e-6 * abs(want))
         assert fc[cnpj]["ano"] * 4 + fc[cnpj]["trimestre"] - 1 == nt
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(500).selectExpr("id as src", "id + 1 as dst")
+    assert {r["component"] for r in connected_components(edges).collect()} == {0}
+
+
+def test_jump_from_a_constant_history_is_flagged(spark):
+    """Made-up operators: one jumps after seven equal quarters, one has too short a history."""
+    rows = [("a", 2023 + q // 4, q % 4 + 1, Decimal(100)) for q in range(7)] + [("a", 2024, 4, Decimal(999_999))]
+    rows += [("b", 2023, 1, Decimal(5)), ("b", 2023, 2, Decimal(900))]
+    facts = spark.createDataFrame(rows, "cnpj string, ano smallint, trimestre smallint, vl_saldo_final decimal(22,2)")
+    dimension = spark.createDataFrame([("a", "X"), ("b", "Y")], "cnpj string, modalidade string")
+    found = {(r["cnpj"], r["ano"], r["trimestre"]): r for r in expense_anomaly_flags(facts, dimension).collect()}
+    assert [k for k, r in found.items() if r["flagged"]] == [("a", 2024, 4)]
+    assert not found["b", 2023, 2]["enough_history"] and found["a", 2024, 4]["enough_history"]

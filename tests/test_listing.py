@@ -40,7 +40,8 @@ def brute_links(pages):
 ODD = (99, "https://x.example/contabeis/2024/", (
     "<html><!-- <a href='old.zip'> --><A HREF='1T2024.ZIP'>a</A><a class=\"k\" href=\"2T2024.zip\">b</a>"
     "<script type='t'>var s=\"<a href='no.zip'>\";</script><a href=''>e</a><a href=\"/abs/3T2024.zip\">c</a>"
-    "<a href=\"https://y.example/4T2024.zip\">d</a><a href=\"../\">up</a><a href='2T2024.zip'>dup</a></html>"
+    "<a href=\"https://y.example/4T2024.zip\">d</a><a href=\"../\">up</a><a href='2T2024.zip'>dup</a>"
+    "<a data-href='no.zip' title=\"a > b href='no.zip'\" href='./5T2024.zip'>e</a><a href='../2023/1T2023.zip'>f</a><a href='../../x/..'>g</a></html>"
 ))
 
 
