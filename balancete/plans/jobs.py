@@ -10,18 +10,21 @@ where the last one ended.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 from balancete.operators.search import count_operators as _count
 from balancete.operators.search import page_operators as _page
 from balancete.operators.search import search_operators as _search
-from balancete.plans import lookups, quality, reports, requests
+from balancete.plans import audits, lookups, quality, reports, requests
 from balancete.plans import warehouse as wh
 from balancete.plans.warehouse import ExpenseModel
 from balancete.session import read_table, state_dir
 from balancete.sources import archives as _archives
 from balancete.sources import listing as _listing
+from balancete.sources import registry_files as _registry_files
 
 
 def _model(spark: SparkSession, data_dir: str) -> ExpenseModel:
@@ -296,6 +299,36 @@ def scan_ledger_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archives.scan_ledger_archives(read_table(spark, data_dir, "ledger_archives"))
 
 
+def scan_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _registry_files.scan_registry_files(read_table(spark, data_dir, "landed_files"))
+
+
+def read_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One registry of all landed files; the log names files that have no CNPJ column."""
+    lines = scan_registry_files(spark, data_dir)
+    skipped = _registry_files.files_without_cnpj(lines)
+    if examples := [r["path"] for r in skipped.orderBy("path").limit(20).collect()]:
+        logging.getLogger(__name__).warning("%d registry files without a CNPJ column, among them %s", skipped.count(), examples)
+    return _registry_files.read_registry_files(lines)
+
+
+# --- audits over time ---------------------------------------------------------
+
+
+def loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return audits.loss_ratio(m.ledger_lines, m.totals)
+
+
+def late_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return audits.late_restatements(m.ledger_lines, m.totals)
+
+
+def operator_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.operator_changes(read_table(spark, data_dir, "operator_snapshot"), _model(spark, data_dir).registry_operators)
+
+
 # --- warehouse loads, exports and streaming (write under the shared folder) --
 
 
