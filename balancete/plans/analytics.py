@@ -128,29 +128,31 @@ def expense_anomaly_flags(
     )
 
 
-def next_quarter_forecast(facts: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Each operator's next-quarter expense from a least-squares trend over its quarterly totals.
+def next_quarter_forecast(facts: DataFrame) -> DataFrame:
+    """Each operator's expense in the quarter after the latest one of all facts, from a least-squares trend over its quarters.
 
-    Uses Spark's regression aggregates (one pass, map-side combined). An
-    operator with a single quarter is forecast at its last value.
+    Uses Spark's regression aggregates (one pass, map-side combined). An operator with a single quarter is forecast at
+    its last value. `quarters_silent` tells how many of the latest quarters it has no expenses in.
     """
-    q = quarterly_operator_totals(facts, dimension).withColumn("x", F.col("total").cast("double"))
+    t = F.col("ano").cast("int") * 4 + F.col("trimestre").cast("int") - 1
+    q = facts.groupBy("cnpj", t.alias("t")).agg(F.sum("vl_saldo_final").cast("double").alias("x"))
+    latest = facts.agg(F.max(t)).scalar()
     g = q.groupBy("cnpj").agg(
         F.count("*").alias("n_quarters"),
         F.regr_slope("x", "t").alias("slope"),
         F.regr_intercept("x", "t").alias("intercept"),
         F.max_by("x", "t").alias("last_total"),
         F.max("t").alias("last_t"),
-    )
-    nt = F.col("last_t") + 1
-    trend = F.col("intercept") + F.col("slope") * nt
+    ).withColumn("latest", latest)
+    nt = F.col("latest") + 1
     use_trend = (F.col("n_quarters") >= 2) & F.col("slope").isNotNull()
     return g.select(
         "cnpj",
         F.floor(nt / 4).cast("smallint").alias("ano"),
         (nt % 4 + 1).cast("smallint").alias("trimestre"),
-        F.round(F.when(use_trend, trend).otherwise(F.col("last_total")), 2).cast("decimal(32,2)").alias("forecast"),
+        F.round(F.when(use_trend, F.col("intercept") + F.col("slope") * nt).otherwise(F.col("last_total")), 2).cast("decimal(32,2)").alias("forecast"),
         F.when(use_trend, "linear_trend").otherwise("last_value").alias("method"),
         F.col("n_quarters").cast("bigint").alias("n_quarters"),
         F.round("slope", 2).alias("slope_per_quarter"),
+        (F.col("latest") - F.col("last_t")).alias("quarters_silent"),
     )

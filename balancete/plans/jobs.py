@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from balancete.operators.search import count_operators as _count
 from balancete.operators.search import page_operators as _page
 from balancete.operators.search import search_operators as _search
-from balancete.plans import audits, lookups, quality, reports, requests
+from balancete.plans import audits, landed, lookups, quality, reports, requests
 from balancete.plans import warehouse as wh
 from balancete.plans.warehouse import ExpenseModel
-from balancete.session import read_table, state_dir
+from balancete.session import new_run_dir, read_table, state_dir
 from balancete.sources import archives as _archives
+from balancete.sources import landed_ledgers as _landed_ledgers
 from balancete.sources import listing as _listing
 from balancete.sources import registry_files as _registry_files
 
@@ -269,12 +270,9 @@ def registry_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.registry_state_conflicts(m.by_cnpj_state, m.registry_operators)
 
 
-
-
 # --- listings, archives and fetch log ----------------------------------------
 
 
-
 def extract_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listing.extract_listing_links(read_table(spark, data_dir, "listing_pages"))
 
@@ -299,6 +297,15 @@ def scan_ledger_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archives.scan_ledger_archives(read_table(spark, data_dir, "ledger_archives"))
 
 
+def scan_ledger_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _landed_ledgers.scan_ledger_workbooks(read_table(spark, data_dir, "landed_files"))
+
+
+def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expense totals of the landed ledger files; totals and a report of all files are written to a new run folder."""
+    return landed.ingest_landed_files(read_table(spark, data_dir, "landed_files"), new_run_dir(spark, "landed_ledgers"))
+
+
 def scan_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _registry_files.scan_registry_files(read_table(spark, data_dir, "landed_files"))
 
@@ -320,6 +327,10 @@ def loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.loss_ratio(m.ledger_lines, m.totals)
 
 
+def balance_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.balance_continuity(_ledger(spark, data_dir))
+
+
 def late_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
     return audits.late_restatements(m.ledger_lines, m.totals)
@@ -341,7 +352,6 @@ def load_warehouse(spark: SparkSession, data_dir: str, state: str | None = None)
 
 def export_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     from balancete.plans.load import export_outputs as _export
-    from balancete.session import new_run_dir
 
     return _export(spark, _model(spark, data_dir), new_run_dir(spark, "exports"))
 
@@ -410,8 +420,7 @@ def expense_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_quarter_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from balancete.plans import analytics
 
-    m = _model(spark, data_dir)
-    return analytics.next_quarter_forecast(m.facts, m.dimension)
+    return analytics.next_quarter_forecast(_model(spark, data_dir).facts)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:

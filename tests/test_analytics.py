@@ -63,14 +63,15 @@ def test_sketches_within_bounds(spark, sf001):
 
 def test_forecast_matches_least_squares(spark, sf001):
     m = ExpenseModel.from_dir(spark, sf001)
-    fc = {r["cnpj"]: r for r in next_quarter_forecast(m.facts, m.dimension).collect()}
+    fc = {r["cnpj"]: r for r in next_quarter_forecast(m.facts).collect()}
     q = m.facts.groupBy("cnpj", "ano", "trimestre").agg(F.sum("vl_saldo_final").alias("t")).collect()
     by = {}
     for r in q:
         by.setdefault(r["cnpj"], []).append((r["ano"] * 4 + r["trimestre"] - 1, float(r["t"])))
+    nt = max(t for pts in by.values() for t, _ in pts) + 1
+    assert fc.keys() == by.keys()
     for cnpj, pts in by.items():
         pts.sort()
-        nt = pts[-1][0] + 1
         if len(pts) >= 2:
             slope, icpt = np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)
             want = icpt + slope * nt
@@ -78,6 +79,7 @@ def test_forecast_matches_least_squares(spark, sf001):
             want = pts[-1][1]
         assert abs(float(fc[cnpj]["forecast"]) - want) <= max(0.02, 1e-6 * abs(want))
         assert fc[cnpj]["ano"] * 4 + fc[cnpj]["trimestre"] - 1 == nt
+        assert fc[cnpj]["quarters_silent"] == nt - 1 - pts[-1][0]
 
 
 def test_long_chain_is_one_component(spark):

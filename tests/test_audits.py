@@ -7,7 +7,7 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 from balancete.plans import jobs
-from balancete.plans.audits import late_restatements, loss_ratio, operator_changes
+from balancete.plans.audits import balance_continuity, late_restatements, loss_ratio, operator_changes
 from balancete.plans.ingest import ingest_ledgers
 from balancete.plans.warehouse import ExpenseModel
 from balancete.sources.registry_files import files_without_cnpj, read_registry_files, scan_registry_files
@@ -97,3 +97,23 @@ def test_growth_report_in_plain_python(spark, sf001):
             wanted.append((-percent, cnpj, name, first, last, a, b))
     found = [tuple(r) for r in jobs.top_growth(spark, sf001).collect()]
     assert found == [(*w[1:], -w[0]) for w in sorted(wanted)[:5]]
+
+
+def test_balance_continuity(spark):
+    a = "a.zip"
+    account = lambda member, no, code, opening, closing, reg="1": (*line(a, member, no, reg, "RECEITA", closing)[:6], code, "RECEITA", opening, closing, *line(a, member, no, reg, "", "")[10:])
+    rows = [
+        account("1T2025.csv", 2, "31", "5,00", "10,00"),
+        account("1T2025.csv", 2, "31", "5,00", "10,00"),  # a repeated line
+        account("x/1T2025.csv", 2, " 31 ", "0", "1,50", "01"),
+        account("1T2025.csv", 3, "41", "0", "abc"),  # no expense line, so its bad balance counts as 0
+        account("2T2025.csv", 2, "31", "11,50", "20,00"),
+        account("2T2025.csv", 3, "41", "-0,25", "7,00"),
+        account("2T2025.csv", 4, "51", "9,00", "9,00"),  # new in this quarter
+        account("2T2025.csv", 5, " ", "9,00", "9,00"),
+        account("4T2025.csv", 2, "31", "1,00", "1,00"),  # nothing in the quarter before
+        account("1T2026.csv", 2, "31", "2,00", "1,00"),
+        account("3T2025.csv", 2, "31", "3,00", "1,00"),
+        line(a, "3T2025.csv", 3, "1", "EVENTOS", "abc"),  # drops the file
+    ]
+    assert [tuple(r) for r in balance_continuity(spark.createDataFrame(rows, SCHEMA)).collect()] == [("1", 2025, 2, 2, 1, Decimal("0.250000"))]
