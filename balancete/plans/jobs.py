@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from balancete.operators.search import count_operators as _count
 from balancete.operators.search import page_operators as _page
 from balancete.operators.search import search_operators as _search
-from balancete.plans import audits, landed, lookups, quality, reports, requests
+from balancete.plans import audits, landed, lookups, outputs, quality, reports, requests
 from balancete.plans import warehouse as wh
 from balancete.plans.warehouse import ExpenseModel
 from balancete.session import new_run_dir, read_table, state_dir
@@ -36,7 +36,8 @@ def _model(spark: SparkSession, data_dir: str) -> ExpenseModel:
 
 
 def ingest_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).totals
+    """Expense totals per member and registration, written with line counts to a new run folder."""
+    return outputs.expense_totals(_model(spark, data_dir), new_run_dir(spark, "ingest"))
 
 
 def parse_registries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def dedup_prefer_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).consolidated
+    """Totals with CNPJ and legal name, written as CSV with a compressed copy to a new run folder."""
+    return outputs.consolidated_expenses(_model(spark, data_dir), new_run_dir(spark, "consolidation"))
 
 
 def enrich_by_tax_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,19 +66,21 @@ def enrich_by_tax_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_and_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).summary
+    """Summary of the valid expenses, written with the counts of rejected rows to a new run folder."""
+    return outputs.expense_summary(_model(spark, data_dir), new_run_dir(spark, "summary"))
 
 
 def load_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).summary_table
+    return outputs.summary_table(_model(spark, data_dir), new_run_dir(spark, "summary_table"))
 
 
 def build_expense_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).facts
+    """Facts by year and quarter, written with the rejected rows to a new run folder."""
+    return outputs.expense_facts(_model(spark, data_dir), new_run_dir(spark, "facts"))
 
 
 def build_operator_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).dimension
+    return outputs.operator_dimension(_model(spark, data_dir), new_run_dir(spark, "dimension"))
 
 
 def infer_missing_operators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +89,7 @@ def infer_missing_operators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_operators(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _model(spark, data_dir)
-    return wh.upsert_operators(read_table(spark, data_dir, "operator_snapshot"), m.registry_operators)
+    return outputs.merged_operators(read_table(spark, data_dir, "operator_snapshot"), _model(spark, data_dir), new_run_dir(spark, "operators"))
 
 
 # --- reports ----------------------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from balancete.functions import member_period, registration_key
 from balancete.sources.landed_ledgers import amount_of, read_ledger_files
 from balancete.sources.ledger import is_expense
-from balancete.sources.sinks import write_csv
+from balancete.sources.sinks import write_csv, write_table
 
 FILE = ["path", "member"]
 
@@ -62,9 +62,7 @@ def ingest_landed_files(files: DataFrame, out: str) -> DataFrame:
     Below `out` are then the totals (`totals.csv`), the report of all files (`files.csv`), and the sums from which
     both are made. Fails when no file is usable.
     """
-    spark = files.sparkSession
-    registration_sums(read_ledger_files(files)).write.parquet(f"{out}/sums")
-    sums = spark.read.parquet(f"{out}/sums")
+    sums = write_table(registration_sums(read_ledger_files(files)), f"{out}/sums")
     report = file_report(sums)
     write_csv(report, f"{out}/files.csv")
     kinds = {r.kind: r["count"] for r in report.groupBy(F.substring_index("reason", ":", 1).alias("kind")).count().collect()}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from balancete.plans.quality import check_constraints
 from balancete.plans.warehouse import ExpenseModel
 from balancete.session import store
-from balancete.sources.sinks import VersionedTable, write_csv
+from balancete.sources.sinks import VersionedTable, write_csv_twice, write_table
 
 TABLES = ("operadoras", "despesas_consolidadas", "despesas_agregadas")
 REJECTS = "despesas_rejeitadas"
@@ -72,10 +72,8 @@ def export_outputs(spark: SparkSession, model: ExpenseModel, root: str) -> DataF
     }
     rows = []
     for name, df in outputs.items():
-        staged = VersionedTable(spark, f"{root}/_staged/{name}").stage(df)
-        data = spark.read.parquet(staged)
+        data = write_table(df, f"{root}/_staged/{name}")
+        write_csv_twice(data, f"{root}/{name}")
         n = data.count()
-        write_csv(data, f"{root}/{name}.csv")
-        write_csv(data, f"{root}/{name}.csv.gz", compression="gzip")
         rows += [(f"{name}.csv", n), (f"{name}.csv.gz", n)]
     return spark.createDataFrame(rows, "name string, row_count bigint")

@@ -39,6 +39,18 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a new Parquet table and return it as written."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def write_csv_twice(df: DataFrame, path: str) -> None:
+    """Write `<path>.csv` and a compressed copy, `<path>.csv.gz`."""
+    write_csv(df, f"{path}.csv")
+    write_csv(df, f"{path}.csv.gz", compression="gzip")
+
+
 POINTER = "_CURRENT"
 
 
