@@ -23,7 +23,7 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 class Rule(NamedTuple):
     """`pattern` is over lower-case words with one blank between them; 0 is the highest priority.
 
-    A match holds one of the `anchors`, which are whole words, and a word that begins with `keyword`.
+    Every match, by whichever alternative, holds one of the `anchors`, which are whole words, and a word that begins with `keyword`.
     """
 
     label: str
@@ -40,46 +40,72 @@ PHRASES = [
     Rule("reserved", ("reserved",), "reserved", "all rights reserved", 0),
 ]
 
-#: Label, keyword, full name in a notice, and SPDX identifier written as words.
+#: Between a name and its version number.
+VERSION = "( version)?( v ?| )"
+
+#: Label, keyword, name in a notice (# for what is before a version), and SPDX identifier written as words, if the row has one.
 LICENSES = [
-    ("mit", "mit", "(mit|expat|x11)", "mit"),
+    ("mit", "mit", "mit( style)?", "mit"),
+    ("mit", "expat", "expat", ""),
+    ("mit", "x11", "x11", "x11"),
     ("mit-0", "mit", "mit (no attribution|0)", "mit 0"),
-    ("isc", "isc", "(isc|internet systems consortium)", "isc"),
-    ("apache-1.1", "apache", "apache( software)?( license)?( version| v)? ?1 1", "apache 1 1"),
-    ("apache-2.0", "apache", "apache( software)?( license)?( version| v| v2)? ?2( 0)?", "apache 2 0"),
+    ("isc", "isc", "isc", "isc"),
+    ("isc", "internet", "internet (systems|software) consortium", ""),
+    ("apache-1.1", "apache", "apache( software)? license#1 1", "apache 1 1"),
+    ("apache-1.1", "apache", "apache( software)?#1 1", ""),
+    ("apache-2.0", "apache", "apache( software)? license#2( 0)?", "apache 2 0"),
+    ("apache-2.0", "apache", "apache( software)?(#| ?v?)2( 0)?", ""),
     ("bsd-2-clause", "bsd", "((simplified|freebsd) bsd|bsd 2 clause|2 clause bsd|two clause bsd)", "bsd 2 clause"),
     ("bsd-3-clause", "bsd", "((new|modified|revised) bsd|bsd 3 clause|3 clause bsd|three clause bsd)", "bsd 3 clause"),
     ("bsd-4-clause", "bsd", "((original|old) bsd|bsd 4 clause|4 clause bsd|four clause bsd)", "bsd 4 clause"),
-    ("0bsd", "bsd", "(zero clause bsd|bsd zero clause)", "0bsd"),
-    ("gpl-1.0", "general", "(gnu )?general public license( version| v)? ?1( 0)?", "gpl 1 0( only| or later)?"),
-    ("gpl-2.0", "general", "(gnu )?general public license( version| v| v2)? ?2( 0)?", "gpl 2 0( only| or later)?"),
-    ("gpl-3.0", "general", "(gnu )?general public license( version| v| v3)? ?3( 0)?", "gpl 3 0( only| or later)?"),
-    ("lgpl-2.0", "library", "(gnu )?library general public license( version| v)? ?2( 0)?", "lgpl 2 0( only| or later)?"),
-    ("lgpl-2.1", "lesser", "(gnu )?lesser general public license( version| v)? ?2 1", "lgpl 2 1( only| or later)?"),
-    ("lgpl-3.0", "lesser", "(gnu )?lesser general public license( version| v)? ?3( 0)?", "lgpl 3 0( only| or later)?"),
-    ("agpl-3.0", "affero", "(gnu )?affero general public license( version| v)? ?3( 0)?", "agpl 3 0( only| or later)?"),
-    ("gfdl-1.3", "documentation", "(gnu )?free documentation license( version| v)? ?1 3", "gfdl 1 3( only| or later)?"),
-    ("mpl-1.1", "mozilla", "mozilla public license( version| v)? ?1 1", "mpl 1 1"),
-    ("mpl-2.0", "mozilla", "mozilla public license( version| v)? ?2( 0)?", "mpl 2 0"),
-    ("epl-1.0", "eclipse", "eclipse public license( version| v)? ?1( 0)?", "epl 1 0"),
-    ("epl-2.0", "eclipse", "eclipse public license( version| v)? ?2( 0)?", "epl 2 0"),
-    ("eupl-1.2", "union", "european union public licen[cs]e( version| v)? ?1 2", "eupl 1 2"),
-    ("cddl-1.0", "common", "common development and distribution license( version| v)? ?1( 0)?", "cddl 1 0"),
-    ("cpl-1.0", "common", "common public license( version| v)? ?1( 0)?", "cpl 1 0"),
-    ("artistic-2.0", "artistic", "artistic license( version| v)? ?2( 0)?", "artistic 2 0"),
+    ("0bsd", "bsd", "(zero clause bsd|bsd zero clause)", ""),
+    ("0bsd", "0bsd", "0bsd", "0bsd"),
+    ("gpl-1.0", "general", "(gnu )?general public license#1( 0)?", "gpl 1 0( only| or later)?"),
+    ("gpl-2.0", "general", "(gnu )?general public license#2( 0)?", "gpl 2 0( only| or later)?"),
+    ("gpl-3.0", "general", "(gnu )?general public license#3( 0)?", "gpl 3 0( only| or later)?"),
+    ("lgpl-2.0", "general", "(gnu )?(library|lesser) general public license#2( 0)?", "lgpl 2 0( only| or later)?"),
+    ("lgpl-2.1", "general", "(gnu )?(library|lesser) general public license#2 1", "lgpl 2 1( only| or later)?"),
+    ("lgpl-3.0", "lesser", "(gnu )?lesser general public license#3( 0)?", "lgpl 3 0( only| or later)?"),
+    ("agpl-3.0", "affero", "(gnu )?affero general public license#3( 0)?", "agpl 3 0( only| or later)?"),
+    ("gfdl-1.2", "documentation", "(gnu )?free documentation license#1 2", "gfdl 1 2( only| or later)?"),
+    ("gfdl-1.3", "documentation", "(gnu )?free documentation license#1 3", "gfdl 1 3( only| or later)?"),
+    ("mpl-1.1", "mozilla", "mozilla public license#1 1", "mpl 1 1"),
+    ("mpl-2.0", "mozilla", "mozilla public license#2( 0)?", "mpl 2 0"),
+    ("epl-1.0", "eclipse", "eclipse public license#1( 0)?", "epl 1 0"),
+    ("epl-2.0", "eclipse", "eclipse public license#2( 0)?", "epl 2 0"),
+    ("eupl-1.2", "european", "european union public licen[cs]e#1 2", "eupl 1 2"),
+    ("cddl-1.0", "common", "common development and distribution license#1( 0)?", "cddl 1 0"),
+    ("cpl-1.0", "common", "common public license(#1( 0)?)?", "cpl 1 0"),
+    ("artistic-2.0", "artistic", "artistic license#2( 0)?", "artistic 2 0"),
     ("zlib", "zlib", "zlib( libpng)?", "zlib"),
-    ("bsl-1.0", "boost", "boost software license( version| v)? ?1( 0)?", "bsl 1 0"),
-    ("busl-1.1", "business", "business source license( version| v)? ?1 1", "busl 1 1"),
-    ("sspl-1.0", "server", "server side public license( version| v)? ?1?( 0)?", "sspl 1 0"),
+    ("bsl-1.0", "boost", "boost software license(#1( 0)?)?", "bsl 1 0"),
+    ("busl-1.1", "business", "business source license(#1 1)?", "busl 1 1"),
+    ("sspl-1.0", "server", "server side public license(#1( 0)?)?", "sspl 1 0"),
     ("unlicense", "unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl", "wtfpl"),
-    ("python-2.0", "python", "python software foundation license( version| v)? ?2?( 0)?", "(python|psf) 2 0"),
+    ("python-2.0", "python", "python software foundation license(#2( 0)?)?", "(python|psf) 2 0"),
+    ("python-2.0", "psf", "psf", ""),
     ("postgresql", "postgresql", "postgresql", "postgresql"),
     ("openssl", "openssl", "openssl", "openssl"),
     ("ms-pl", "microsoft", "microsoft public", "ms pl"),
-    ("ofl-1.1", "font", "(sil )?open font license( version| v)? ?1 1", "ofl 1 1"),
-    ("odbl-1.0", "database", "open (data commons open )?database license( version| v)? ?1?( 0)?", "odbl 1 0"),
-    ("cc0-1.0", "cc0", "(cc0|creative commons zero)( 1 0)?( universal)?", "cc0 1 0"),
+    ("ms-pl", "ms", "ms pl", ""),
+    ("ofl-1.1", "font", "(sil )?open font license(#1 1)?", "ofl 1 1"),
+    ("odbl-1.0", "database", "open (data commons open )?database license(#1( 0)?)?", "odbl 1 0"),
+    ("cc0-1.0", "cc0", "cc0( 1 0)?( universal)?", "cc0 1 0"),
+    ("cc0-1.0", "creative", "creative commons zero( 1 0)?( universal)?", ""),
+]
+
+#: Names that mean a licence by themselves, though they don't hold that word: label, keyword, which is a whole word of it, and pattern.
+CLEAR_NAMES = [
+    ("apache-2.0", "apache", "apache 2 0"),
+    ("bsd-2-clause", "bsd", "(bsd 2 clause|2 clause bsd|two clause bsd)"),
+    ("bsd-3-clause", "bsd", "(bsd 3 clause|3 clause bsd|three clause bsd)"),
+    ("bsd-4-clause", "bsd", "(bsd 4 clause|4 clause bsd|four clause bsd)"),
+    ("0bsd", "0bsd", "0bsd"),
+    ("unlicense", "unlicense", "unlicense"),
+    ("wtfpl", "wtfpl", "wtfpl"),
+    ("cc0-1.0", "cc0", "cc0( 1 0)?( universal)?"),
+    ("cc0-1.0", "creative", "creative commons zero( 1 0)?( universal)?"),
 ]
 
 #: Ways in which a text names a licence: words of which one must occur, the words around the name, and the priority.
@@ -87,7 +113,7 @@ NOTICES = [
     (("under",), "(licensed|released|distributed|available|published|provided) under (the )?(terms of )?(the )?(conditions of )?(the )?{name}( licen[cs]e)?", 1),
     (("subject",), "subject to (the )?(terms of )?(the )?{name}( licen[cs]e)?", 1),
     (("governed", "covered"), "(governed|covered) by (the )?{name}( licen[cs]e)?", 1),
-    (("license", "licence"), "{name} licen[cs]e", 2),
+    (("license", "licence", "licensed", "licenced"), "{name} licen[cs]ed?", 2),
     (("license", "licence"), "licen[cs]e {name}", 2),
 ]
 SPDX = "spdx license identifier {id}"
@@ -99,11 +125,18 @@ CC_PARTS = [("", "", ""), ("-sa", " share ?alike", " sa"), ("-nd", " no ?deriv(a
 def default_rules() -> list[Rule]:
     """Every phrase, and every licence in each way a text may name it."""
     rules = list(PHRASES)
+
+    def in_notices(label: str, keyword: str, name: str) -> list[Rule]:
+        return [Rule(label, anchors, keyword, notice.format(name=name), priority) for anchors, notice, priority in NOTICES]
+
     for label, keyword, name, identifier in LICENSES:
-        rules += [Rule(label, anchors, keyword, notice.format(name=name), priority) for anchors, notice, priority in NOTICES]
-        if "licen" in name:  # the name says what it is
+        name = name.replace("#", VERSION)
+        rules += in_notices(label, keyword, name)
+        if " licen" in name:  # the name says what it is
             rules.append(Rule(label, ("license", "licence"), keyword, name, 2))
-        rules.append(Rule(label, ("spdx",), "spdx", SPDX.format(id=identifier), 1))
+        if identifier:
+            rules.append(Rule(label, ("spdx",), "spdx", SPDX.format(id=identifier), 1))
+    rules += [Rule(label, (word,), word, name, 2) for label, word, name in CLEAR_NAMES]
     for part, title, code in CC_PARTS:
         rules.append(Rule(f"cc-by{part}", ("cc",), "cc", f"cc by{code}( [1-4] [05])?( international| unported)?", 1))
         rules.append(Rule(f"cc-by{part}", ("creative",), "creative", f"creative commons attribution{title}( [1-4] [05])?( international| unported)?( public)?( licen[cs]e)?", 1))
@@ -144,7 +177,11 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _found(words: Column, rules: list[Rule]) -> Column:
     may_match = F.arrays_overlap(words, F.array(*map(F.lit, sorted({a for r in rules for a in r.anchors}))))
     numbered = F.concat(F.lit(" "), F.array_join(F.transform(words, lambda w, i: F.concat(i.cast("string"), F.lit(":"), w)), " "), F.lit(" "))
-    table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(f":{r.keyword}").alias("keyword"), F.lit(_numbered(r.pattern)).alias("pattern"), F.lit(r.priority).alias("priority")) for r in rules])
+    by_keyword: dict[str, list[Rule]] = {}
+    for r in rules:
+        by_keyword.setdefault(r.keyword, []).append(r)
+    rows = lambda group: F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(_numbered(r.pattern)).alias("pattern"), F.lit(r.priority).alias("priority")) for r in group])
+    table = F.array(*[F.struct(F.lit(f":{keyword}").alias("keyword"), rows(group).alias("rules")) for keyword, group in by_keyword.items()])
 
     def places(rule: Column, line: Column) -> Column:
         def place(match: Column) -> Column:
@@ -153,9 +190,12 @@ def _found(words: Column, rules: list[Rule]) -> Column:
             phrase = F.regexp_replace(match, r"\d+:", "")
             return F.struct(first.alias("first"), (-(first + more)).alias("ends"), rule["priority"].alias("priority"), rule["label"].alias("label"), phrase.alias("phrase"))
 
-        return F.when(F.contains(line, rule["keyword"]), F.transform(F.regexp_extract_all(line, rule["pattern"], F.lit(0)), place)).otherwise(F.array().cast(_KIND))
+        return F.transform(F.regexp_extract_all(line, rule["pattern"], F.lit(0)), place)
+
+    def all_places(group: Column, line: Column) -> Column:
+        return F.when(F.contains(line, group["keyword"]), F.flatten(F.transform(group["rules"], lambda rule: places(rule, line)))).otherwise(F.array().cast(_KIND))
 
-    every = _once(numbered, lambda line: F.flatten(F.transform(table, lambda rule: places(rule, line))))
+    every = _once(numbered, lambda line: F.flatten(F.transform(table, lambda group: all_places(group, line))))
     kept = F.aggregate(F.array_sort(every), _start(), _keep_unless_within, lambda state: state["kept"])
     result = F.transform(kept, lambda d: F.struct(d["first"].alias("first"), (-d["ends"]).alias("last"), d["priority"].alias("priority"), d["label"].alias("label"), d["phrase"].alias("phrase")))
     return F.when(may_match, result).otherwise(F.array().cast("array<struct<first:int,last:int,priority:int,label:string,phrase:string>>"))

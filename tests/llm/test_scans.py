@@ -58,6 +58,36 @@ def test_every_rule_is_reachable():
     assert all(re.compile(r.pattern) and r.anchors and r.keyword in r.pattern.replace("?", "") + r.label for r in rules if r.anchors != ("spdx",) and r.keyword not in ("union",))
 
 
+def shortest_lines(pattern: str) -> set[str]:
+    """A line for each combination of a pattern's alternatives, without its optional words."""
+    m = re.search(r"\(([^()]*)\)(\??)|\[(\w+)\]|([ \w])\?", pattern)
+    if not m:
+        return {pattern}
+    choices = ["", m[4]] if m[4] else list(m[3]) if m[3] else [""] if m[2] else m[1].split("|")
+    return set().union(*(shortest_lines(pattern[: m.start()] + c + pattern[m.end() :]) for c in choices))
+
+
+def test_every_alternative_has_an_anchor_and_the_keyword():
+    for r in default_rules():
+        for line in shortest_lines(r.pattern):
+            words = line.split()
+            assert re.fullmatch(r.pattern, line) and set(words) & set(r.anchors) and any(w.startswith(r.keyword) for w in words), (r, line)
+
+
+def test_usual_license_mentions(spark):
+    """The lines are made up."""
+    lines = {
+        "released under the Expat License": "mit",
+        "X11 License": "mit",
+        "Internet Systems Consortium license": "isc",
+        "licensed under Creative Commons Zero": "cc0-1.0",
+        "unlicense": "unlicense",
+        "They came mit Apache helicopters under the bridge; the MPL of it": "",
+    }
+    rows = spark.createDataFrame(list(lines.items()), "line string, labels string").select("line", "labels", detections("line")["found"]["label"].alias("found")).collect()
+    assert {r.line: ",".join(sorted(set(r.found))) for r in rows} == lines
+
+
 def test_nearest_vectors(spark):
     random.seed(6)
     vectors = [(i, [random.randint(-2, 2) / 256 for _ in range(3)]) for i in range(300)] + [(300, None), (301, [0.0, None, 1.0]), (302, [0.0, float("nan"), 1.0]), (304, [1.0]), (305, [2.0]), (306, [3e38, 3e38])]
