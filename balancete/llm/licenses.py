@@ -40,8 +40,8 @@ PHRASES = [
     Rule("reserved", ("reserved",), "reserved", "all rights reserved", 0),
 ]
 
-#: Between a name and its version number.
-VERSION = "( version)?( v ?| )"
+#: Between a name and its version number: after a full name, and after an abbreviation, which may run into it.
+VERSION, CLOSE_VERSION = "( version)?( v ?| )", "( version)?( ?v ?| ?)"
 
 #: Label, keyword, name in a notice (# for what is before a version), and SPDX identifier written as words, if the row has one.
 LICENSES = [
@@ -51,10 +51,12 @@ LICENSES = [
     ("mit-0", "mit", "mit (no attribution|0)", "mit 0"),
     ("isc", "isc", "isc", "isc"),
     ("isc", "internet", "internet (systems|software) consortium", ""),
+    ("apache", "apache", "apache( software)?", ""),
     ("apache-1.1", "apache", "apache( software)? license#1 1", "apache 1 1"),
     ("apache-1.1", "apache", "apache( software)?#1 1", ""),
     ("apache-2.0", "apache", "apache( software)? license#2( 0)?", "apache 2 0"),
     ("apache-2.0", "apache", "apache( software)?(#| ?v?)2( 0)?", ""),
+    ("bsd", "bsd", "bsd( style)?", ""),
     ("bsd-2-clause", "bsd", "((simplified|freebsd) bsd|bsd 2 clause|2 clause bsd|two clause bsd)", "bsd 2 clause"),
     ("bsd-3-clause", "bsd", "((new|modified|revised) bsd|bsd 3 clause|3 clause bsd|three clause bsd)", "bsd 3 clause"),
     ("bsd-4-clause", "bsd", "((original|old) bsd|bsd 4 clause|4 clause bsd|four clause bsd)", "bsd 4 clause"),
@@ -63,19 +65,27 @@ LICENSES = [
     ("gpl-1.0", "general", "(gnu )?general public license#1( 0)?", "gpl 1 0( only| or later)?"),
     ("gpl-2.0", "general", "(gnu )?general public license#2( 0)?", "gpl 2 0( only| or later)?"),
     ("gpl-3.0", "general", "(gnu )?general public license#3( 0)?", "gpl 3 0( only| or later)?"),
+    ("lgpl", "general", "(gnu )?(library|lesser) general public license", ""),
     ("lgpl-2.0", "general", "(gnu )?(library|lesser) general public license#2( 0)?", "lgpl 2 0( only| or later)?"),
     ("lgpl-2.1", "general", "(gnu )?(library|lesser) general public license#2 1", "lgpl 2 1( only| or later)?"),
     ("lgpl-3.0", "lesser", "(gnu )?lesser general public license#3( 0)?", "lgpl 3 0( only| or later)?"),
+    ("agpl", "affero", "(gnu )?affero general public license", ""),
     ("agpl-3.0", "affero", "(gnu )?affero general public license#3( 0)?", "agpl 3 0( only| or later)?"),
+    ("gfdl", "documentation", "(gnu )?free documentation license", ""),
     ("gfdl-1.2", "documentation", "(gnu )?free documentation license#1 2", "gfdl 1 2( only| or later)?"),
     ("gfdl-1.3", "documentation", "(gnu )?free documentation license#1 3", "gfdl 1 3( only| or later)?"),
+    ("mpl", "mozilla", "mozilla public license", ""),
     ("mpl-1.1", "mozilla", "mozilla public license#1 1", "mpl 1 1"),
     ("mpl-2.0", "mozilla", "mozilla public license#2( 0)?", "mpl 2 0"),
+    ("epl", "eclipse", "eclipse public license", ""),
     ("epl-1.0", "eclipse", "eclipse public license#1( 0)?", "epl 1 0"),
     ("epl-2.0", "eclipse", "eclipse public license#2( 0)?", "epl 2 0"),
+    ("eupl", "european", "european union public licen[cs]e", ""),
     ("eupl-1.2", "european", "european union public licen[cs]e#1 2", "eupl 1 2"),
+    ("cddl", "common", "common development and distribution license", ""),
     ("cddl-1.0", "common", "common development and distribution license#1( 0)?", "cddl 1 0"),
     ("cpl-1.0", "common", "common public license(#1( 0)?)?", "cpl 1 0"),
+    ("artistic", "artistic", "artistic license", ""),
     ("artistic-2.0", "artistic", "artistic license#2( 0)?", "artistic 2 0"),
     ("zlib", "zlib", "zlib( libpng)?", "zlib"),
     ("bsl-1.0", "boost", "boost software license(#1( 0)?)?", "bsl 1 0"),
@@ -95,6 +105,10 @@ LICENSES = [
     ("cc0-1.0", "creative", "creative commons zero( 1 0)?( universal)?", ""),
 ]
 
+#: Abbreviated families with their versions. Those in the first list mean a licence wherever they stand, the others by a notice or a version.
+CLEAR_FAMILIES = [("gpl", "1.0 2.0 3.0"), ("lgpl", "2.0 2.1 3.0"), ("agpl", "1.0 3.0"), ("gfdl", "1.1 1.2 1.3"), ("eupl", "1.1 1.2"), ("cddl", "1.0 1.1")]
+OTHER_FAMILIES = [("mpl", "1.0 1.1 2.0"), ("epl", "1.0 2.0"), ("cpl", "1.0"), ("ofl", "1.1"), ("bsl", "1.0"), ("busl", "1.1"), ("sspl", "1.0"), ("odbl", "1.0")]
+
 #: Names that mean a licence by themselves, though they don't hold that word: label, keyword, which is a whole word of it, and pattern.
 CLEAR_NAMES = [
     ("apache-2.0", "apache", "apache 2 0"),
@@ -108,6 +122,24 @@ CLEAR_NAMES = [
     ("cc0-1.0", "creative", "creative commons zero( 1 0)?( universal)?"),
 ]
 
+#: Sentences of licence texts, which often stand without the licence's name; in the same form.
+SENTENCES = [
+    ("mit", "hereby", "permission is hereby granted free of charge( to any person obtaining a copy)?"),
+    ("bsl-1.0", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("ofl-1.1", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("isc", "hereby", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd", "hereby", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "hereby", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms( with or without modification)?"),
+    ("apache-2.0", "compliance", "you may not use this file except in compliance with the license"),
+    ("apache-2.0", "contributor", "each contributor hereby grants to you a perpetual"),
+    ("gpl", "freedom", "designed to take away your freedom to share"),
+    ("zlib", "authors", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
+    ("cc0-1.0", "waived", "waived all copyright and related( or neighboring)? rights"),
+    ("wtfpl", "fuck", "do what the fuck you want to( public license)?"),
+]
+
 #: Ways in which a text names a licence: words of which one must occur, the words around the name, and the priority.
 NOTICES = [
     (("under",), "(licensed|released|distributed|available|published|provided) under (the )?(terms of )?(the )?(conditions of )?(the )?{name}( licen[cs]e)?", 1),
@@ -136,7 +168,20 @@ def default_rules() -> list[Rule]:
             rules.append(Rule(label, ("license", "licence"), keyword, name, 2))
         if identifier:
             rules.append(Rule(label, ("spdx",), "spdx", SPDX.format(id=identifier), 1))
+    for family, versions in CLEAR_FAMILIES + OTHER_FAMILIES:
+        clear = (family, versions) in CLEAR_FAMILIES
+        rules += in_notices(family, family, f"(gnu )?{family}")
+        if clear:
+            rules.append(Rule(family, (family,), family, f"(gnu )?{family}", 2))
+        for major, minor in (v.split(".") for v in versions.split()):
+            label, whole = f"{family}-{major}.{minor}", f"{CLOSE_VERSION}{major} {minor}"
+            short = f"{CLOSE_VERSION}{major}" if clear else f" ?v{major}"
+            later = "( only| or later| or any later version)?"
+            rules += in_notices(label, family, f"(gnu )?{family}{CLOSE_VERSION}{major}" + (f"( 0)?{later}" if minor == "0" else f" {minor}{later}"))
+            alone = f"(gnu )?{family}({whole}|{short})" if minor == "0" else f"(gnu )?{family}{whole}"
+            rules.append(Rule(label, (family, f"{family}v", f"{family}{major}", f"{family}v{major}"), family, alone + later, 2))
     rules += [Rule(label, (word,), word, name, 2) for label, word, name in CLEAR_NAMES]
+    rules += [Rule(label, (word,), word, sentence, 1) for label, word, sentence in SENTENCES]
     for part, title, code in CC_PARTS:
         rules.append(Rule(f"cc-by{part}", ("cc",), "cc", f"cc by{code}( [1-4] [05])?( international| unported)?", 1))
         rules.append(Rule(f"cc-by{part}", ("creative",), "creative", f"creative commons attribution{title}( [1-4] [05])?( international| unported)?( public)?( licen[cs]e)?", 1))

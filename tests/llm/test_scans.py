@@ -75,13 +75,31 @@ def test_every_alternative_has_an_anchor_and_the_keyword():
 
 
 def test_usual_license_mentions(spark):
-    """The lines are made up."""
+    """The lines are made up, but for sentences of the licences themselves."""
     lines = {
         "released under the Expat License": "mit",
         "X11 License": "mit",
         "Internet Systems Consortium license": "isc",
         "licensed under Creative Commons Zero": "cc0-1.0",
         "unlicense": "unlicense",
+        "licensed under the GPLv3": "gpl-3.0",
+        "GNU GPL v2": "gpl-2.0",
+        "GPL-3.0-or-later": "gpl-3.0",
+        "GPL": "gpl",
+        "LGPL 2.1": "lgpl-2.1",
+        "GNU Lesser General Public License": "gpl,lgpl",
+        "MPL 2.0": "mpl-2.0",
+        "MPLv2": "mpl-2.0",
+        "under the terms of it: EPL license": "epl",
+        "BSD license": "bsd",
+        "New BSD License": "bsd-3-clause",
+        "Apache License": "apache",
+        "apache2 license": "apache-2.0",
+        "Mozilla Public License, v. 2.0": "mpl-2.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
         "They came mit Apache helicopters under the bridge; the MPL of it": "",
     }
     rows = spark.createDataFrame(list(lines.items()), "line string, labels string").select("line", "labels", detections("line")["found"]["label"].alias("found")).collect()
