@@ -38,8 +38,13 @@ BOILERPLATE_WORDS = set(
     "share sharing sidebar signup social sponsor sponsored subscribe subscription teaser toolbar widget".split()
 )
 CONTENT_WORDS = set("article content entry main post story".split())
-#: Of the innermost marked element around a text: an article, none, something beside the text, or something that no article lies in.
-ARTICLE, UNMARKED, BESIDE, OUTSIDE = 1, 0, -1, -2
+#: Words that go with a marking word in the id of a part of the layout. Ids made from a heading hold others: `search-methods`.
+LAYOUT_WORDS = set("area bar block bottom box container form inner left links list outer panel posts right section thread title top wrap wrapper".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: What the elements around a text say: it lies in an article, nothing, or in something that no article lies in.
+ARTICLE, UNMARKED, OUTSIDE = 1, 0, -1
+#: Cost of each element around a text that a word or a form marks as beside the article. Long text outweighs one, not two.
+MARK = 500
 
 
 @dataclass
@@ -50,6 +55,7 @@ class Block:
     linked: int  # characters inside links
     heading: bool
     place: int
+    marks: tuple[int, ...]  # numbers of the marked elements around it
     path: tuple[int, ...]
 
 
@@ -57,7 +63,9 @@ class Block:
 class _Open:
     tag: str
     number: int
-    place: int
+    place: int = UNMARKED
+    marks: tuple[int, ...] = ()
+    comments: bool = False
     hidden: bool = False
 
 
@@ -69,37 +77,59 @@ class _Page:
     linked: int = 0
 
 
-def _mark(tag: str, attributes: str, place: int) -> tuple[int, bool]:
-    """The place of an element's content, given the place of the element; and whether it is hidden."""
-    words, hidden = set(), False
+def _opened(tag: str, attributes: str, number: int, around: _Open) -> _Open:
+    """An element within another one, with what its tag and attributes say of its content."""
+    whole, words, ids, hidden = set(), set(), [], around.hidden
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
-        if name in ("id", "class", "role"):
+        if name == "id":
+            ids += value.split()
+        elif name in ("class", "role"):
             for word in value.split():
                 if not word.startswith(("has-", "no-", "with-")):  # these describe a layout
+                    whole.add(word)
                     words |= {word, *re.split(r"[-_]+", word)}
         else:
             hidden |= name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and "display:none" in value.replace(" ", ""))
-    if tag in ("html", "body") or place == OUTSIDE:
-        return place, hidden
-    own_header = tag == "header" and place == ARTICLE  # it holds the title
-    if words & COMMENT_WORDS or tag in BOILERPLATE_TAGS and not own_header:
-        return OUTSIDE, hidden
-    if tag == "form" or words & BOILERPLATE_WORDS and not own_header:
-        return BESIDE, hidden
-    if tag in CONTENT_TAGS or place == UNMARKED and words & CONTENT_WORDS:
-        return ARTICLE, hidden
-    return place, hidden
+    for word in ids if tag not in HEADINGS else ():
+        parts = set(re.split(r"[-_]+", word))
+        whole.add(word)
+        if not (tag == "section" or "section" in whole) or parts <= COMMENT_WORDS | BOILERPLATE_WORDS | CONTENT_WORDS | LAYOUT_WORDS:
+            words |= parts
+    made = _Open(tag, number, around.place, around.marks, around.comments, hidden)
+    if tag in ("html", "body") or around.place == OUTSIDE:
+        return made
+    own_header = tag == "header" and around.place == ARTICLE  # it holds the title
+    if tag in BOILERPLATE_TAGS and not own_header:
+        made.place = OUTSIDE
+        return made
+    about_comments = bool(words & COMMENT_WORDS) or around.comments and tag in CONTENT_TAGS  # each comment may be an article
+    # `content sidebar-right` is content beside a sidebar
+    is_content = around.place == UNMARKED and not around.comments and bool(whole & CONTENT_WORDS) and not whole & BOILERPLATE_WORDS
+    if about_comments or tag == "form" or words & BOILERPLATE_WORDS and not own_header and not is_content:
+        made.place, made.marks, made.comments = UNMARKED, (*around.marks, number), around.comments or about_comments
+    elif tag in CONTENT_TAGS:
+        made.place, made.marks = ARTICLE, ()
+    elif around.place == UNMARKED and words & CONTENT_WORDS and not around.comments:
+        if around.marks:  # parts of sidebars have contents too, so this only makes up for one mark
+            made.marks = around.marks[:-1]
+        else:
+            made.place = ARTICLE
+    return made
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order; text in hidden elements, scripts and the like is left out."""
     p, at, number = _Page(), 0, 0
+    top = _Open("", 0)
+
+    def around() -> _Open:
+        return p.stack[-1] if p.stack else top
 
     def end_block() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(p.text))).strip()
         if text:
-            p.blocks.append(Block(text, p.linked, any(re.fullmatch("h[1-6]", o.tag) for o in p.stack), p.stack[-1].place if p.stack else UNMARKED, tuple(o.number for o in p.stack if o.tag not in INLINE)))
+            p.blocks.append(Block(text, p.linked, any(o.tag in HEADINGS for o in p.stack), around().place, around().marks, tuple(o.number for o in p.stack if o.tag not in INLINE)))
         p.text, p.linked = [], 0
 
     def add(text: str) -> None:
@@ -141,33 +171,49 @@ def blocks(page: str) -> list[Block]:
                     if p.stack[k].tag == tag:
                         del p.stack[k:]
                     break
-        place, hidden = _mark(tag, attributes, p.stack[-1].place if p.stack else UNMARKED)
         number += 1
-        p.stack.append(_Open(tag, number, place, hidden or bool(p.stack and p.stack[-1].hidden)))
+        p.stack.append(_opened(tag, attributes, number, around()))
     add(page[at:])
     end_block()
+    _drop_marks_of_wrappers(p.blocks)
     return p.blocks
 
 
+def _drop_marks_of_wrappers(found: list[Block]) -> None:
+    """On a page without an article, a marked element with nearly all long text is no part beside it, but holds the page."""
+    if any(b.place == ARTICLE for b in found):
+        return
+    held: dict[int, list[int]] = {0: []}  # words of the long texts in each marked element, and in all of the page
+    for b in found:
+        words = b.text.count(" ") + 1
+        if b.place != OUTSIDE and words >= 12 and 2 * b.linked < len(b.text):
+            for mark in (0, *b.marks):
+                held.setdefault(mark, []).append(words)
+    wrappers = {mark for mark, words in held.items() if len(words) > 1 and sum(words) >= 60 and 4 * sum(words) >= 3 * sum(held[0])}
+    for b in found:
+        b.marks = tuple(m for m in b.marks if m not in wrappers)
+
+
 def content_score(block: Block) -> int:
     """Cost of labelling the block boilerplate less that of labelling it content, in hundredths."""
     words = block.text.count(" ") + 1
-    score = -150 + 12 * min(words, 40) + 100 * block.text.endswith((".", "!", "?", "…", ":", "”", '"')) + 60 * block.heading
+    score = -150 + 12 * min(words, 60) + 100 * block.text.endswith((".", "!", "?", "…", ":", "”", '"')) + 60 * block.heading
     score -= 500 * min(block.linked, len(block.text)) // len(block.text)
-    return score + {ARTICLE: 1200, UNMARKED: 0, BESIDE: -2500, OUTSIDE: -2500}[block.place]
+    return score + {ARTICLE: 1200, UNMARKED: 0, OUTSIDE: -2500}[block.place] - MARK * len(block.marks)
 
 
 def neighbour_edges(found: list[Block]) -> list[tuple[int, int, int]]:
     """Edges (block, block, cost): each block to the next one, and to the next of the same parent element."""
     edges, latest = [], {}
+    heads = lambda before, b: 2 if found[before].heading and not b.heading else 1  # a heading goes with what follows it
     for k, b in enumerate(found):
         if k:
             a, c = found[k - 1].path, b.path
             shared = next((i for i, (x, y) in enumerate(zip(a, c)) if x != y), min(len(a), len(c)))
-            edges.append((k - 1, k, 200 // (1 + len(a) + len(c) - 2 * shared)))
+            edges.append((k - 1, k, heads(k - 1, b) * 200 // (1 + len(a) + len(c) - 2 * shared)))
         parent = b.path[:-1]
         if parent in latest:
-            edges.append((latest[parent], k, 80))
+            edges.append((latest[parent], k, heads(latest[parent], b) * 80))
         latest[parent] = k
     return [e for e in edges if e[2]]
 

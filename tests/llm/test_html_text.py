@@ -26,6 +26,29 @@ def test_page_without_marks_keeps_long_paragraphs():
     assert text_of_page(page) == "\n".join([words.strip(), "Short one.", words.strip()])
 
 
+LONG = "This is a longer sentence of the text, made up for the test, with enough words to be taken for a part of an article by itself. " * 2
+
+
+def test_heading_made_ids_are_no_marks():
+    parts = f'<section id="search-methods"><h2>Search methods</h2><p>Short one.</p></section><h2 id="related-work">Related work</h2><section id="comments-and-strings"><p>{LONG}</p></section>'
+    assert text_of_page(f"<article><p>Begin.</p>{parts}</article>") == f"Begin.\nSearch methods\nShort one.\nRelated work\n{LONG.strip()}"
+
+
+def test_page_within_a_form_or_a_marked_wrapper():
+    text = f"<h1>Title</h1><p>{LONG}</p><p>Short one.</p><p>{LONG}</p>"
+    whole = "\n".join(["Title", LONG.strip(), "Short one.", LONG.strip()])
+    menu = "<div class='menu'><a href=1>Home</a> <a href=2>News</a></div>"
+    for wrapper in ("<form id='aspnetForm' action='/'>{}</form>", "<div class='content sidebar-right'>{}</div>", "<div class='sidebar-right'>{}</div>", "<div class='sidebar-right'><div class='content'>{}</div></div>"):
+        assert text_of_page("<body>" + wrapper.format(menu + text) + "</body>") == whole, wrapper
+
+
+def test_long_text_outweighs_one_mark():
+    page = "<article><p>Begin.</p><div class='notice'><p>{}</p></div><div class='newsletter'>Sign up to get our best stories by mail.</div><p>End.</p></article>"
+    assert text_of_page(page.format(LONG)) == f"Begin.\n{LONG.strip()}\nEnd."
+    comments = f"<main><p>{LONG}</p><div id='comments'><article><p>Reader: {LONG}</p></article><div class='comment'>{LONG}</div></div></main>"
+    assert text_of_page(comments) == LONG.strip()
+
+
 def test_odd_pages():
     assert [text_of_page(x) for x in (None, "", "<", "<p", "<!--", "<script>alert(1)", "<p></p><br>")] == [""] * 7 or text_of_page("<") in ("", "<")
     assert text_of_page("<article><p title='a>b'>x &am; y") == "x &am; y"
