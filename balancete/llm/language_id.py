@@ -31,6 +31,9 @@ DOCUMENTS = 3000
 #: An n-gram belongs to a language if it has this share of the language's n-grams, and of the share it has where it is most frequent.
 SHARE, OF_MOST = 2e-5, 0.2
 UNDETERMINED = "und"
+#: Long texts in a learned language score above this, those in another one below. With each of four languages left out
+#: of learning in turn, 95 % of its texts scored up to 0.45; when learned, 99 % of all scored at least 0.87. This is about midway.
+KNOWN_FROM = 0.65
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -155,3 +158,12 @@ def language(text: Column | str, languages: Languages) -> Column:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
 
     return decide(text)
+
+
+def is_known(text: Column | str, found: Column) -> Column:
+    """Whether a text is in the language `found` for it by `language`, rather than in one that was not learned.
+
+    The share of known n-grams varies by chance in short texts, so they may fall short by three standard errors.
+    """
+    error = 0.5 / F.sqrt(F.greatest(F.length(text), F.lit(1)))
+    return (found["lang"] != UNDETERMINED) & (found["score"] > F.greatest(F.lit(0.1), KNOWN_FROM - 3 * error))

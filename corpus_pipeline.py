@@ -19,7 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Documents in a language that the labelled ones teach; those without letters or in another language go."""
     languages = language_id.learn(docs.filter(~held_out("doc_id")))
     found = language_id.language("text", languages)
-    return docs.withColumn("found_", found).filter((F.col("found_.lang") != language_id.UNDETERMINED) & (F.col("found_.score") > 0.1)).drop("found_")
+    return docs.withColumn("found_", found).filter(language_id.is_known("text", F.col("found_"))).drop("found_")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

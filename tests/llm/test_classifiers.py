@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from balancete.llm import language_id, quality
 from balancete.llm.sampling import held_out, sample_of_each
 from balancete.session import read_table
+from corpus_pipeline import keep_known_languages
 
 
 def test_language_of_held_out_documents(spark, sf001):
@@ -19,6 +20,23 @@ def test_language_of_held_out_documents(spark, sf001):
     assert [(r.lang, r.score) for r in rows[:3]] == [("und", 0)] * 3 and rows[3].score < 0.1 and rows[4].lang == "en"
 
 
+def test_documents_in_a_language_not_learned_go(spark, sf001):
+    docs = read_table(spark, sf001, "documents").filter(F.col("text").rlike(r"\pL")).withColumn("true_lang", F.col("lang"))
+    total = {r.true_lang: r["count"] for r in docs.groupBy("true_lang").count().collect()}
+    for left_out in ("en", "fr"):
+        kept = keep_known_languages(spark, docs.withColumn("lang", F.when(F.col("lang") != left_out, F.col("lang"))), sf001)
+        counts = {r.true_lang: r["count"] for r in kept.groupBy("true_lang").count().collect()}
+        assert counts.pop(left_out, 0) < 0.05 * total[left_out]
+        assert counts == {k: n for k, n in total.items() if k != left_out}
+
+
+def test_clean_short_texts_stay(spark, sf001):
+    """The third text is made up; it has few n-grams of the documents."""
+    model = language_id.learn(read_table(spark, sf001, "documents"))
+    short = spark.createDataFrame([("Die tz.",), ("The and.",), ("A.\nAll rights reserved.",), ("日本",), ("12",), ("",), (None,)], "text string")
+    assert [r.k for r in short.select(F.coalesce(language_id.is_known("text", language_id.language("text", model)), F.lit(False)).alias("k")).collect()] == [True] * 3 + [False] * 4
+
+
 def test_no_labels_no_language(spark):
     df = spark.createDataFrame([(1, "abc", None)], "doc_id int, text string, lang string")
     model = language_id.learn(df)
