@@ -1,4 +1,4 @@
-"""The corpus jobs over a folder of Parquet tables: `documents`, `pages`, `embeddings` and `labels`.
+"""The corpus jobs over a folder of Parquet tables: `documents`, `pages`, `embeddings`, `labels` and `benchmark`.
 
 Each job takes a Spark session and the folder and returns a DataFrame. Tokenizer files lie in the folder that the
 environment variable TOKENIZER_DIR names.
@@ -6,16 +6,21 @@ environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-from balancete.llm import bpe, exact_dedup, html_text, language_id, licenses, packing, quality, simhash, topk_search, url_filter
+from balancete.llm import bpe, exact_dedup, html_text, importance, language_id, licenses, merge_replay, packing, quality, simhash, topk_search, url_filter, vector_codes
 from balancete.llm.sampling import held_out
+from balancete.llm.spread import attach
 from balancete.session import read_table
 
-BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_BPE, WORD_BPE, BYTE_RANKS = "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 2
 SHINGLE_WORDS, MAX_BITS = 4, 4
 GOOD_FROM = 0.3
@@ -106,3 +111,43 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path and verdict of every page's URL."""
     return read_table(spark, data_dir, "pages").select("page_id", url_filter.judge("url", URL_RULES).alias("judged")).select("page_id", "judged.*")
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every vector with its squared error, the error of all vectors with its label, and a digest of the codebooks."""
+    found = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    digits = F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    rows = found.frame.select("row.vec_id", F.array_join(digits, "").alias("code"), "error", "row.label")
+    by_label = rows.groupBy("label").agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(str(x) for part in found.codebooks for x in part.ravel().tolist())
+    digest = F.lit(hashlib.sha256(numbers.encode()).hexdigest())
+    return attach(rows, by_label, "label", "vec_id").select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+@arrow_udf("string")
+def _digest_of_numbers(coded: pa.Array) -> pa.Array:
+    """SHA-256 of token ids written as decimal numbers with a blank between them."""
+    found = []
+    for ids in coded:
+        digest, numbers = hashlib.sha256(), np.frombuffer(ids.as_py() or b"", "<u4")
+        for at in range(0, len(numbers), 1 << 16):
+            digest.update((b" " if at else b"") + " ".join(map(str, numbers[at : at + (1 << 16)].tolist())).encode())
+        found.append(digest.hexdigest())
+    return pa.array(found, pa.string())
+
+
+def rank_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document by a file of ranks, with digests of its ids and of the bytes that they decode to."""
+    path = tokenizer_file(BYTE_RANKS)
+    coded = read_table(spark, data_dir, "documents").select("doc_id", merge_replay.encode("text", path).alias("ids"))
+    return coded.select(
+        "doc_id",
+        F.shiftright(F.octet_length("ids"), 2).cast("long").alias("n_tokens"),
+        _digest_of_numbers("ids").alias("ids_sha256"),
+        F.sha2(merge_replay.decode("ids", path), 256).alias("decoded_sha256"),
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the words of `benchmark`, ranked by score; the others without a rank."""
+    return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=10, least_features=20, seed=2024)
