@@ -124,7 +124,6 @@ def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(rows, by_label, "label", "vec_id").select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
 
 
-@arrow_udf("string")
 def _digest_of_numbers(coded: pa.Array) -> pa.Array:
     """SHA-256 of token ids written as decimal numbers with a blank between them."""
     found = []
@@ -143,7 +142,7 @@ def rank_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select(
         "doc_id",
         F.shiftright(F.octet_length("ids"), 2).cast("long").alias("n_tokens"),
-        _digest_of_numbers("ids").alias("ids_sha256"),
+        arrow_udf(_digest_of_numbers, "string")("ids").alias("ids_sha256"),
         F.sha2(merge_replay.decode("ids", path), 256).alias("decoded_sha256"),
     )
 
