@@ -12,6 +12,7 @@ import html
 import re
 from collections import deque
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,8 +21,9 @@ from pyspark.sql.functions import arrow_udf
 _TAG = re.compile(r"""<(?:!--(?:.*?-->|.*)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|(/?)([a-zA-Z][^\s/>]*+)([^>]*)>|[!?/][^>]*>)""", re.S)
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(id|class|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|(?=\s|/|$))""", re.I)
 _SPACE = re.compile(r"\s+")
-#: Elements whose content is never text of the page.
-SKIPPED = set("script style template noscript svg math iframe object canvas audio video select textarea button title".split())
+#: Elements whose content is never text of the page; unclosed, the first ones take the rest of the page.
+RAW = {"script", "style"}
+SKIPPED = RAW | set("template noscript svg math iframe object canvas audio video select textarea button title".split())
 #: Elements that don't begin a new block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,11 +42,17 @@ BOILERPLATE_WORDS = set(
 CONTENT_WORDS = set("article content entry main post story".split())
 #: Words that go with a marking word in the id of a part of the layout. Ids made from a heading hold others: `search-methods`.
 LAYOUT_WORDS = set("area bar block bottom box container form inner left links list outer panel posts right section thread title top wrap wrapper".split())
+_COMPOUND = re.compile(
+    f"(?:site|page|main|user|{'|'.join(sorted(LAYOUT_WORDS))})?({'|'.join(sorted(COMMENT_WORDS | BOILERPLATE_WORDS, key=len, reverse=True))})(?:{'|'.join(sorted(LAYOUT_WORDS))})?"
+)
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: What the elements around a text say: it lies in an article, nothing, or in something that no article lies in.
 ARTICLE, UNMARKED, OUTSIDE = 1, 0, -1
-#: Cost of each element around a text that a word or a form marks as beside the article. Long text outweighs one, not two.
-MARK = 500
+#: Cost of lying in an element that a word or a form marks as beside the article; no length of text outweighs it.
+MARK = 4000
+#: Elements deeper than this count as parts of the one at this depth.
+DEEPEST = 100
+_END_OF_TEXT = re.compile(r"<(?:!--|/?[a-zA-Z])")
 
 
 @dataclass
@@ -56,6 +64,7 @@ class Block:
     heading: bool
     place: int
     marks: tuple[int, ...]  # numbers of the marked elements around it
+    comments: bool  # among them readers' comments
     path: tuple[int, ...]
 
 
@@ -69,14 +78,37 @@ class _Open:
     hidden: bool = False
 
 
+class _Finder:
+    """Places of strings in a page, asked for from ever later positions, so that each string is passed over once."""
+
+    def __init__(self, page: str):
+        self.page, self.found = page.lower(), {}
+
+    def next(self, wanted: str, at: int) -> int:
+        """Where the string stands next, or the end of the page."""
+        if self.found.get(wanted, -1) < at:
+            place = self.page.find(wanted, at)
+            self.found[wanted] = len(self.page) if place < 0 else place
+        return self.found[wanted]
+
+
 @dataclass
 class _Page:
     stack: list[_Open] = field(default_factory=list)
+    deeper: int = 0  # open elements beyond the deepest that counts
+    muted: bool = False  # up to the next block
     blocks: list[Block] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
 
+@lru_cache(maxsize=4096)
+def _parts(name: str) -> frozenset[str]:
+    """The words of a class or id; one written together gives the marking word in it: `commentlist`."""
+    found = re.split(r"[-_]+", name)
+    return frozenset([*found, *(m[1] for word in found if (m := _COMPOUND.fullmatch(word)))])
+
+
 def _opened(tag: str, attributes: str, number: int, around: _Open) -> _Open:
     """An element within another one, with what its tag and attributes say of its content."""
     whole, words, ids, hidden = set(), set(), [], around.hidden
@@ -88,11 +120,11 @@ def _opened(tag: str, attributes: str, number: int, around: _Open) -> _Open:
             for word in value.split():
                 if not word.startswith(("has-", "no-", "with-")):  # these describe a layout
                     whole.add(word)
-                    words |= {word, *re.split(r"[-_]+", word)}
+                    words |= {word} | _parts(word)
         else:
             hidden |= name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and "display:none" in value.replace(" ", ""))
     for word in ids if tag not in HEADINGS else ():
-        parts = set(re.split(r"[-_]+", word))
+        parts = _parts(word)
         whole.add(word)
         if not (tag == "section" or "section" in whole) or parts <= COMMENT_WORDS | BOILERPLATE_WORDS | CONTENT_WORDS | LAYOUT_WORDS:
             words |= parts
@@ -100,28 +132,25 @@ def _opened(tag: str, attributes: str, number: int, around: _Open) -> _Open:
     if tag in ("html", "body") or around.place == OUTSIDE:
         return made
     own_header = tag == "header" and around.place == ARTICLE  # it holds the title
+    beside = words & BOILERPLATE_WORDS - ({"header"} if around.place == ARTICLE else set())
     if tag in BOILERPLATE_TAGS and not own_header:
         made.place = OUTSIDE
         return made
     about_comments = bool(words & COMMENT_WORDS) or around.comments and tag in CONTENT_TAGS  # each comment may be an article
     # `content sidebar-right` is content beside a sidebar
     is_content = around.place == UNMARKED and not around.comments and bool(whole & CONTENT_WORDS) and not whole & BOILERPLATE_WORDS
-    if about_comments or tag == "form" or words & BOILERPLATE_WORDS and not own_header and not is_content:
-        made.place, made.marks, made.comments = UNMARKED, (*around.marks, number), around.comments or about_comments
-    elif tag in CONTENT_TAGS:
-        made.place, made.marks = ARTICLE, ()
-    elif around.place == UNMARKED and words & CONTENT_WORDS and not around.comments:
-        if around.marks:  # parts of sidebars have contents too, so this only makes up for one mark
-            made.marks = around.marks[:-1]
-        else:
-            made.place = ARTICLE
+    if about_comments or tag == "form" or beside and not own_header and not is_content and tag not in CONTENT_TAGS:
+        made.marks, made.comments = (*around.marks, number), around.comments or about_comments
+        made.place = UNMARKED
+    elif tag in CONTENT_TAGS or around.place == UNMARKED and words & CONTENT_WORDS and not around.marks:
+        made.place = ARTICLE
     return made
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order; text in hidden elements, scripts and the like is left out."""
     p, at, number = _Page(), 0, 0
-    top = _Open("", 0)
+    top, places, last = _Open("", 0), _Finder(page), page.rfind(">") + 1
 
     def around() -> _Open:
         return p.stack[-1] if p.stack else top
@@ -129,24 +158,27 @@ def blocks(page: str) -> list[Block]:
     def end_block() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(p.text))).strip()
         if text:
-            p.blocks.append(Block(text, p.linked, any(o.tag in HEADINGS for o in p.stack), around().place, around().marks, tuple(o.number for o in p.stack if o.tag not in INLINE)))
-        p.text, p.linked = [], 0
+            p.blocks.append(Block(text, p.linked, any(o.tag in HEADINGS for o in p.stack), around().place, around().marks, around().comments, tuple(o.number for o in p.stack if o.tag not in INLINE)))
+        p.text, p.linked, p.muted = [], 0, False
 
     def add(text: str) -> None:
-        if text and not (p.stack and p.stack[-1].hidden):
+        if text and not p.muted and not (p.stack and p.stack[-1].hidden):
             p.text.append(text)
             if any(o.tag == "a" for o in reversed(p.stack[-4:])):
                 p.linked += len(text.strip())
 
     def close(tag: str) -> None:
+        if p.deeper:
+            p.deeper -= 1
+            return
         for k in range(len(p.stack) - 1, -1, -1):
             if p.stack[k].tag == tag:
                 del p.stack[k:]
                 return
 
-    while m := _TAG.search(page, at):
+    while m := _TAG.search(page, at, last):  # no tag ends beyond that
         add(page[at : m.start()])
-        at = m.end()
+        at = m.end() if not m[0].startswith("<!--") or m[0].endswith("-->") else len(page)
         closing, tag, attributes = (m[1], m[2], m[3]) if m[2] else (m[4], m[5], m[6])
         if not tag:
             continue
@@ -159,9 +191,13 @@ def blocks(page: str) -> list[Block]:
             close(tag)
             continue
         if tag in SKIPPED:
-            if not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+            end = places.next(f"</{tag}", at)
+            if attributes.endswith("/"):
+                continue
+            if tag in RAW or end < places.next(f"<{tag}", at):
+                at = places.next(">", end) + 1
+            else:
+                p.muted = True  # it is never closed
             continue
         if tag in VOID or attributes.endswith("/") and tag not in INLINE | {"p", "div"}:
             continue
@@ -172,24 +208,30 @@ def blocks(page: str) -> list[Block]:
                         del p.stack[k:]
                     break
         number += 1
-        p.stack.append(_opened(tag, attributes, number, around()))
-    add(page[at:])
+        if len(p.stack) < DEEPEST:
+            p.stack.append(_opened(tag, attributes, number, around()))
+        else:
+            p.deeper += 1
+    add(_END_OF_TEXT.split(page[at:], maxsplit=1)[0])
     end_block()
     _drop_marks_of_wrappers(p.blocks)
     return p.blocks
 
 
 def _drop_marks_of_wrappers(found: list[Block]) -> None:
-    """On a page without an article, a marked element with nearly all long text is no part beside it, but holds the page."""
-    if any(b.place == ARTICLE for b in found):
+    """On a page without an unmarked article, a marked element with nearly all long text is no part beside it, but holds the page."""
+    if any(b.place == ARTICLE and not b.marks for b in found):
         return
     held: dict[int, list[int]] = {0: []}  # words of the long texts in each marked element, and in all of the page
+    articles: set[int] = set()
     for b in found:
         words = b.text.count(" ") + 1
-        if b.place != OUTSIDE and words >= 12 and 2 * b.linked < len(b.text):
+        if not b.comments and (b.place == ARTICLE or b.place != OUTSIDE and words >= 12 and 2 * b.linked < len(b.text)):
             for mark in (0, *b.marks):
                 held.setdefault(mark, []).append(words)
-    wrappers = {mark for mark, words in held.items() if len(words) > 1 and sum(words) >= 60 and 4 * sum(words) >= 3 * sum(held[0])}
+            articles |= {*b.marks} if b.place == ARTICLE else set()
+    most = lambda words: 4 * sum(words) >= 3 * sum(held[0])
+    wrappers = {mark for mark, words in held.items() if most(words) and (mark in articles or len(words) > 1 and sum(words) >= 60)}
     for b in found:
         b.marks = tuple(m for m in b.marks if m not in wrappers)
 
@@ -199,7 +241,7 @@ def content_score(block: Block) -> int:
     words = block.text.count(" ") + 1
     score = -150 + 12 * min(words, 60) + 100 * block.text.endswith((".", "!", "?", "…", ":", "”", '"')) + 60 * block.heading
     score -= 500 * min(block.linked, len(block.text)) // len(block.text)
-    return score + {ARTICLE: 1200, UNMARKED: 0, OUTSIDE: -2500}[block.place] - MARK * len(block.marks)
+    return score + {ARTICLE: 1200, UNMARKED: 0, OUTSIDE: -2500}[block.place] - MARK * (bool(block.marks) or block.comments)
 
 
 def neighbour_edges(found: list[Block]) -> list[tuple[int, int, int]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from itertools import product
 
 from balancete.llm.html_text import main_text, minimum_cut, text_of_page
@@ -42,11 +43,33 @@ def test_page_within_a_form_or_a_marked_wrapper():
         assert text_of_page("<body>" + wrapper.format(menu + text) + "</body>") == whole, wrapper
 
 
-def test_long_text_outweighs_one_mark():
-    page = "<article><p>Begin.</p><div class='notice'><p>{}</p></div><div class='newsletter'>Sign up to get our best stories by mail.</div><p>End.</p></article>"
-    assert text_of_page(page.format(LONG)) == f"Begin.\n{LONG.strip()}\nEnd."
+#: Parts beside an article, with room for a text.
+BESIDE = """<div id="comments">{}</div>|<ol class="commentlist"><li>{}</ol>|<div class="sidebar">{}</div>|<div class="sidebar"><div class="content">{}</div></div>
+<div class="sidebar"><article>{}</article></div>|<div class="cookie-notice">{}</div>|<div class="newsletterbox">{}</div>|<div class="advert">{}</div>|<form action="/">{}</form>
+<div class="footer">{}</div>|<footer>{}</footer>|<div class="site-header">{}</div>|<header>{}</header>|<nav>{}</nav>|<aside>{}</aside>|<button>{}</button>""".replace("\n", "|").split("|")
+
+
+def test_parts_beside_an_article_go_however_long():
+    for part in BESIDE:
+        beside = part.format(f"<p>{LONG * 4}</p>")
+        assert text_of_page(f"<body>{beside}<article><h1>Title</h1><p>{LONG}</p></article>{beside}</body>") == f"Title\n{LONG.strip()}", part
+        if "header" not in part:
+            assert text_of_page(f"<article><p>Begin.</p>{beside}<p>End.</p></article>") == "Begin.\nEnd.", part
     comments = f"<main><p>{LONG}</p><div id='comments'><article><p>Reader: {LONG}</p></article><div class='comment'>{LONG}</div></div></main>"
     assert text_of_page(comments) == LONG.strip()
+    assert text_of_page(f"<div id='comments'><p>{LONG}</p><p>{LONG}</p></div>") == ""
+
+
+def test_unclosed_elements_take_no_more_than_their_block():
+    for tag in ("button", "select", "svg", "video", "textarea"):
+        assert text_of_page(f"<article><p>Begin.</p><{tag}>Menu<p>Middle.</p><{tag}>x</{tag}><p>End.</p></article>") == "Begin.\nMiddle.\nEnd.", tag
+
+
+def test_broken_pages_take_linear_time():
+    for part in ("<b><p>x</p>", "<b class=c><p>x</p>", "a<b ", "<button>x", "<!-- a ", "<a '\">", "</i>", "<div>"):
+        begin = time.process_time()
+        text_of_page(part * (300_000 // len(part)))
+        assert time.process_time() - begin < 20, part
 
 
 def test_odd_pages():
