@@ -10,6 +10,7 @@ from balancete.functions.text import (
     normalize_state,
     registration_key,
     repair_encoding,
+    split_quoted,
     strip_ws,
 )
 
@@ -30,5 +31,6 @@ __all__ = [
     "normalize_state",
     "registration_key",
     "repair_encoding",
+    "split_quoted",
     "strip_ws",
 ]

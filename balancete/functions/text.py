@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character Python's str.strip() removes (str.isspace): tabs, line breaks,
-# no-break spaces and the other Unicode spaces, not only the ASCII blank that
-# F.trim removes. Derived from the rule, so it stays the same set.
-WHITESPACE = "".join(c for c in map(chr, range(0x110000)) if c.isspace())
+# Every character Python's str.strip() removes: tabs, line breaks, no-break spaces and the other Unicode
+# spaces, not only the ASCII blank that F.trim removes.
+WHITESPACE = (
+    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -61,3 +62,20 @@ def normalize_state(c: Column | str) -> Column:
     """
     letters = F.regexp_replace(_col(c), "[^A-Za-z]", "")
     return F.when(F.length(letters) >= 2, F.upper(F.substring(letters, 1, 2)))
+
+
+def split_quoted(line: Column | str) -> Column:
+    """Array of all fields of a ';'-separated line, however many.
+
+    A field that begins with '"' is quoted: it may hold ';', and doubled quotes stand for one. Elsewhere '"' is an
+    ordinary character (`CLINICA 5" LTDA`). A quote that never ends takes the rest of the line.
+    """
+    # each field with the ';' before it; possessive, so that long fields need no stack
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), _col(line)), F.lit(r';("[^"]*+(?:""[^"]*+)*+(?:"[^;]*+)?|[^;]*+)'), F.lit(1))
+
+    def value(f: Column) -> Column:
+        inner = F.regexp_extract(f, r'(?s)^"([^"]*+(?:""[^"]*+)*+)', 1)
+        after = F.regexp_replace(f, r'^"[^"]*+(?:""[^"]*+)*+"?', "")
+        return F.when(f.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(f)
+
+    return F.transform(raw, value)

@@ -1,9 +1,7 @@
 """Operator registry lines: raw ';'-separated, '"'-quoted text lines of two files.
 
 `operadoras_ativas.csv` lists active operators and `operadoras_canceladas.csv`
-cancelled ones. Lines are parsed with Spark's CSV parser (`from_csv`), which
-honours quotes and doubled quotes, so a ';' inside a quoted name does not
-shift later fields.
+cancelled ones. A ';' inside a quoted name does not shift later fields.
 """
 
 from __future__ import annotations
@@ -11,21 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions import blank_to_null, digits_only, normalize_state, repair_encoding, strip_ws
+from balancete.functions import blank_to_null, digits_only, normalize_state, repair_encoding, split_quoted, strip_ws
 
 # Registry file name -> status of the operators it lists.
 STATUS_BY_FILE = {"operadoras_ativas.csv": "ATIVA", "operadoras_canceladas.csv": "CANCELADA"}
 
-# Wide enough for active (20) and cancelled (22) lines; extra fields are ignored.
-N_FIELDS = 24
-_SCHEMA = ", ".join(f"f{i} string" for i in range(1, N_FIELDS + 1))
-_CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "PERMISSIVE"}
-
-
-def split_fields(line_col: str = "line"):
-    """Struct of fields f1..fN of a quoted ';'-separated line; missing trailing fields are null."""
-    return F.from_csv(F.col(line_col), _SCHEMA, _CSV_OPTIONS)
-
 
 def registry_fields(lines: DataFrame) -> DataFrame:
     """Non-blank, non-header lines with their raw fields 1, 2, 3, 5 and 11 and status.
@@ -34,17 +22,16 @@ def registry_fields(lines: DataFrame) -> DataFrame:
     CNPJ, ignoring case; they may repeat in mid-file.
     """
     status = F.coalesce(*[F.when(F.col("file_name") == f, F.lit(s)) for f, s in STATUS_BY_FILE.items()])
-    # fields present on the line (a ';' inside quotes does not count; doubled quotes are two neighbouring
-    # matches): present but empty is '', absent is null
-    n_fields = F.size(F.split(F.regexp_replace(F.col("line"), r'"[^"]*"', ""), ";"))
     parsed = lines.filter(strip_ws("line") != "").select(
-        "file_name", "line_no", status.alias("situacao"), split_fields().alias("p"), n_fields.alias("_n")
-    )
-    header = F.coalesce(F.upper(strip_ws("p.f1")).startswith("REGISTRO"), F.lit(False)) | F.coalesce(
-        F.upper(strip_ws("p.f2")).startswith("CNPJ"), F.lit(False)
+        "file_name", "line_no", status.alias("situacao"), split_quoted("line").alias("fields")
     )
+
     def field(i: int) -> F.Column:
-        return F.when(F.col("_n") >= i, F.coalesce(F.col(f"p.f{i}"), F.lit("")))
+        return F.get("fields", F.lit(i - 1))
+
+    header = F.coalesce(F.upper(strip_ws(field(1))).startswith("REGISTRO"), F.lit(False)) | F.coalesce(
+        F.upper(strip_ws(field(2))).startswith("CNPJ"), F.lit(False)
+    )
 
     return parsed.filter(~header).select(
         "file_name",

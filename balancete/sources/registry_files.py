@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balancete.functions import blank_to_null, digits_only, normalize_state, repair_encoding, strip_ws
+from balancete.functions import blank_to_null, digits_only, normalize_state, repair_encoding, split_quoted, strip_ws
 
 REGISTRY_FOLDER = "cadastros/"
 
@@ -21,10 +21,6 @@ COLUMN_NAMES = {
     "modalidade": ("MODALIDADE",),
     "uf": ("UF",),
 }
-# Fields read of a line; registries have about twenty.
-N_FIELDS = 64
-_SCHEMA = ", ".join(f"f{i} string" for i in range(N_FIELDS))
-_CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "PERMISSIVE", "maxCharsPerColumn": "-1"}
 
 
 def scan_registry_files(files: DataFrame) -> DataFrame:
@@ -40,15 +36,10 @@ def scan_registry_files(files: DataFrame) -> DataFrame:
     return rows.filter(~ended).select("path", (F.col("place") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def _fields(line) -> F.Column:
-    parsed = F.from_csv(line, _SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(N_FIELDS)])
-
-
 def file_columns(lines: DataFrame) -> DataFrame:
     """One row per file: its path, its header's line number, and the place of each column from 1, or 0 if it has none."""
     header = lines.filter(strip_ws("line") != "").groupBy("path").agg(F.min(F.struct("line_no", "line")).alias("h"))
-    names = header.select("path", F.col("h.line_no").alias("header_no"), F.transform(_fields(F.col("h.line")), lambda n: F.upper(strip_ws(F.coalesce(n, F.lit(""))))).alias("names"))
+    names = header.select("path", F.col("h.line_no").alias("header_no"), F.transform(split_quoted("h.line"), lambda n: F.upper(strip_ws(n))).alias("names"))
     place = lambda known: F.array_position(F.transform("names", lambda n: n.isin(*known)), F.lit(True)).cast("int")
     return names.select("path", "header_no", *[place(known).alias(f"{c}_at") for c, known in COLUMN_NAMES.items()])
 
@@ -61,7 +52,7 @@ def files_without_cnpj(lines: DataFrame) -> DataFrame:
 def read_registry_files(lines: DataFrame) -> DataFrame:
     """One registry of the lines of all files, one row per line with a CNPJ; a column that a file lacks is null."""
     known = file_columns(lines).filter("cnpj_at > 0")
-    rows = lines.filter(strip_ws("line") != "").join(known, "path").filter("line_no > header_no").withColumn("fields", _fields(F.col("line")))
+    rows = lines.filter(strip_ws("line") != "").join(known, "path").filter("line_no > header_no").withColumn("fields", split_quoted("line"))
     raw = {c: F.when(F.col(f"{c}_at") > 0, F.get("fields", F.col(f"{c}_at") - 1)) for c in COLUMN_NAMES}
     rows = rows.select("path", "line_no", *[v.alias(c) for c, v in raw.items()])
     cnpj = digits_only("cnpj")

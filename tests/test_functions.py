@@ -17,6 +17,7 @@ from balancete.functions import (
     percent_change,
     registration_key,
     repair_encoding,
+    split_quoted,
     round_ratio,
     strip_ws,
 )
@@ -116,3 +117,19 @@ def test_percent_change(spark):
     )
     got = [r[0] for r in df.select(percent_change(F.col("b"), F.col("a"))).collect()]
     assert got == [Decimal("50.00"), None, Decimal("-200.00"), Decimal("33.33"), None]
+
+
+def test_split_quoted_equals_the_csv_module(spark):
+    import csv
+
+    lines = ['a;b;c', '', ';', ';;x', 'x;', '"a;b";c', '"a""b";"";c', '1;CLINICA 5" LTDA;;"SP";x', 'a"b;"c";d"e"', '"never;ends', '"ab"cd;e', '""""', 'é;"ç;ã"', ";".join(map(str, range(150)))]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select("line", split_quoted("line").alias("f")).collect()
+    for r in rows:
+        assert r.f == (next(csv.reader([r.line], delimiter=";"), None) or [""]), r.line
+
+
+def test_split_quoted_takes_long_fields(spark):
+    from pyspark.sql import functions as F
+
+    line = F.concat(F.lit('a;"'), F.repeat(F.lit('x;""'), 300_000), F.lit('";'), F.repeat(F.lit("y"), 300_000))
+    assert spark.range(1).select(F.transform(split_quoted(line), F.length).alias("n")).first().n == [1, 900_000, 300_000]

@@ -73,3 +73,20 @@ def test_dedup_rules(spark):
     assert active["11444777000161"]["registro_ans"] == "100003" and active["11444777000161"]["uf"] is None
     assert "22333444000181" not in active  # no name
     assert len(active) == len(set(active))
+
+
+def test_quotes_inside_unquoted_fields_lose_nothing(spark):
+    # made up for the test: a size in inches within a name
+    line = '1;11222333000181;CLINICA 5" LTDA;;MEDICINA;;;;;;"SP";x'
+    df = spark.createDataFrame([("operadoras_ativas.csv", 2, line)], "file_name string, line_no bigint, line string")
+    r = parse_registries(df).first()
+    assert (r.razao_social, r.modalidade, r.uf) == ('CLINICA 5" LTDA', "MEDICINA", "SP")
+
+
+def test_registry_file_with_a_hundred_columns(spark):
+    from balancete.sources.registry_files import read_registry_files
+
+    header = ";".join(["x"] * 90 + ["CNPJ", "Razao_Social"] + ["y"] * 8)
+    lines = [(1, header), (2, ";" * 90 + "11222333000181;Nome;")]
+    df = spark.createDataFrame([("cadastros/a.csv", *x) for x in lines], "path string, line_no bigint, line string")
+    assert [(r.cnpj, r.razao_social) for r in read_registry_files(df).collect()] == [("11222333000181", "Nome")]
