@@ -37,11 +37,10 @@ def loss_ratio(lines: DataFrame, totals: DataFrame, premium_accounts: str = PREM
     return both.withColumn("sinistralidade", F.when(F.col("receitas") > 0, ratio))
 
 
-def balance_continuity(lines: DataFrame) -> DataFrame:
-    """Per operator and quarter: accounts that also had lines in the quarter before, those that don't open with its closing balance, and the gap.
+def account_balances(lines: DataFrame) -> DataFrame:
+    """Opening and closing balance of each operator's accounts in each quarter, over all member files that ingestion uses.
 
-    All lines count, not only expenses, of the member files that ingestion uses. First quarters aren't compared, as
-    accounts start anew each year. Missing and unparsable balances count as 0.
+    All lines count, not only expenses. Missing and unparsable balances count as 0.
     """
     balance = lambda c: F.coalesce(parse_amount(c), F.lit(0)).cast(AMOUNT_TYPE)
     account = strip_ws("cd_conta_contabil").alias("account")
@@ -49,8 +48,16 @@ def balance_continuity(lines: DataFrame) -> DataFrame:
     sums = lambda df, *keys: df.groupBy(*keys, *QUARTER, "account").agg(F.sum("opening").alias("opening"), F.sum("closing").alias("closing"))
     by_member = sums(distinct_lines(rows.filter("registro_ans is not null and account != ''")), *MEMBER_KEY)
     kept = reject_bad_files(lines).filter(~F.col("dropped")).select(*MEMBER_KEY)
+    return sums(by_member.join(kept, MEMBER_KEY, "left_semi"))
+
+
+def balance_continuity(lines: DataFrame) -> DataFrame:
+    """Per operator and quarter: accounts that also had lines in the quarter before, those that don't open with its closing balance, and the gap.
+
+    First quarters aren't compared, as accounts start anew each year.
+    """
     year = Window.partitionBy("registro_ans", "account", "ano").orderBy("trimestre")  # one row for each quarter
-    quarters = sums(by_member.join(kept, MEMBER_KEY, "left_semi")).withColumn("before", F.lag(F.struct("trimestre", "closing")).over(year))
+    quarters = account_balances(lines).withColumn("before", F.lag(F.struct("trimestre", "closing")).over(year))
     compared = quarters.filter((F.col("trimestre") > 1) & (F.col("before.trimestre") == F.col("trimestre") - 1))
     gap = F.abs(F.col("opening") - F.col("before.closing"))
     return compared.groupBy(*QUARTER).agg(F.count("*").alias("contas"), F.count_if(gap > 0).alias("contas_divergentes"), F.sum(gap).cast("decimal(38,6)").alias("diferenca"))

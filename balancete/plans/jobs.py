@@ -5,7 +5,7 @@ A data folder holds `ledger_lines`, `registry_lines`, `operator_snapshot`,
 `<name>.parquet`. Each job returns a DataFrame. Jobs that keep tables or progress
 take the folder for these as `state`; by default it lies in the shared checkpoint
 folder, the same one for each run over a data folder, so a later run goes on from
-where the last one ended.
+where the last one ended. Streams begin anew when a file of their table was replaced.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from balancete.operators.search import count_operators as _count
 from balancete.operators.search import page_operators as _page
 from balancete.operators.search import search_operators as _search
-from balancete.plans import audits, landed, lookups, outputs, quality, reports, requests
+from balancete.plans import accounts, audits, landed, lookups, names, outputs, quality, refresh, reports, requests
 from balancete.plans import warehouse as wh
 from balancete.plans.warehouse import ExpenseModel
 from balancete.session import new_run_dir, read_table, state_dir
@@ -343,6 +343,29 @@ def operator_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.operator_changes(read_table(spark, data_dir, "operator_snapshot"), _model(spark, data_dir).registry_operators)
 
 
+def account_hierarchy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_hierarchy_audit(_ledger(spark, data_dir))
+
+
+def net_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.net_expenses(_ledger(spark, data_dir))
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.reporting_gaps(_model(spark, data_dir).totals)
+
+
+def similar_operator_names(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    return names.similar_operator_names(_model(spark, data_dir).registry_operators, threshold)
+
+
+def operator_name_matching(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
+    """Registry operators whose names resemble those on the cover sheets of registrations that no registry has."""
+    m = _model(spark, data_dir)
+    unmatched = quality.unmatched_registrations(m.consolidated)
+    return names.match_registrations(unmatched, read_table(spark, data_dir, "statement_covers"), m.registry_operators, m.facts, threshold)
+
+
 # --- warehouse loads, exports and streaming (write under the shared folder) --
 
 
@@ -353,6 +376,24 @@ def load_warehouse(spark: SparkSession, data_dir: str, state: str | None = None)
     return _load(spark, _model(spark, data_dir), state or state_dir(spark, "warehouse", data_dir))
 
 
+def load_landed_warehouse(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Build the warehouse in `state` from the table `landed_files`; return the facts with the files they come from."""
+    files = read_table(spark, data_dir, "landed_files")
+    return landed.load_landed_warehouse(files, state or state_dir(spark, "landed_warehouse", data_dir), new_run_dir(spark, "landed_warehouse"))
+
+
+def refresh_latest_quarters(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Summary of the latest listed archives' expenses, written with the consolidated rows to a new run folder."""
+    tables = [read_table(spark, data_dir, t) for t in ("listing_pages", "ledger_lines", "registry_lines")]
+    return refresh.refresh_latest_quarters(*tables, new_run_dir(spark, "latest_quarters"), n)
+
+
+def refresh_changed_quarters(spark: SparkSession, data_dir: str, landed_before: str = refresh.LANDED_BEFORE) -> DataFrame:
+    """Facts of earlier files brought up to date, in a new run folder; one row for each quarter."""
+    m = _model(spark, data_dir)
+    return refresh.refresh_changed_quarters(m.ledger_lines, m.registry_lines, new_run_dir(spark, "changed_quarters"), landed_before)
+
+
 def export_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     from balancete.plans.load import export_outputs as _export
 
@@ -362,14 +403,14 @@ def export_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ledger_totals(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     from balancete.streaming.ledger_totals import run_ledger_totals
 
-    return run_ledger_totals(spark, data_dir, state or state_dir(spark, "ledger_stream", data_dir), pattern="ledger_lines.parquet")
+    return run_ledger_totals(spark, data_dir, state or state_dir(spark, "ledger_stream", data_dir, "ledger_lines"), pattern="ledger_lines.parquet")
 
 
 def stream_registry_upsert(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     from balancete.streaming.registry_upsert import run_registry_upsert
 
     return run_registry_upsert(
-        spark, data_dir, read_table(spark, data_dir, "operator_snapshot"), state or state_dir(spark, "registry_stream", data_dir),
+        spark, data_dir, read_table(spark, data_dir, "operator_snapshot"), state or state_dir(spark, "registry_stream", data_dir, "registry_lines"),
         pattern="registry_lines.parquet",
     )
 
@@ -377,7 +418,7 @@ def stream_registry_upsert(spark: SparkSession, data_dir: str, state: str | None
 def request_rate_by_hour(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     from balancete.streaming.request_rate import run_request_rate
 
-    return run_request_rate(spark, data_dir, state or state_dir(spark, "request_stream", data_dir), pattern="lookup_requests.parquet")
+    return run_request_rate(spark, data_dir, state or state_dir(spark, "request_stream", data_dir, "lookup_requests"), pattern="lookup_requests.parquet")
 
 
 def incremental_archive_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:

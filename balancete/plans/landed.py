@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions import member_period, registration_key
+from balancete.plans.load import load_warehouse
+from balancete.plans.warehouse import ExpenseModel, build_expense_facts
 from balancete.sources.landed_ledgers import amount_of, read_ledger_files
-from balancete.sources.ledger import is_expense
+from balancete.sources.ledger import MEMBER_KEY, is_expense
+from balancete.sources.registry_files import files_without_cnpj, read_registry_files, scan_registry_files
 from balancete.sources.sinks import write_csv, write_table
 
 FILE = ["path", "member"]
@@ -62,7 +65,12 @@ def ingest_landed_files(files: DataFrame, out: str) -> DataFrame:
     Below `out` are then the totals (`totals.csv`), the report of all files (`files.csv`), and the sums from which
     both are made. Fails when no file is usable.
     """
-    sums = write_table(registration_sums(read_ledger_files(files)), f"{out}/sums")
+    return ingest_landed_rows(read_ledger_files(files), out)
+
+
+def ingest_landed_rows(rows: DataFrame, out: str) -> DataFrame:
+    """The same from rows already read, see `read_ledger_files` and `read_ledger_folder`."""
+    sums = write_table(registration_sums(rows), f"{out}/sums")
     report = file_report(sums)
     write_csv(report, f"{out}/files.csv")
     kinds = {r.kind: r["count"] for r in report.groupBy(F.substring_index("reason", ":", 1).alias("kind")).count().collect()}
@@ -73,3 +81,20 @@ def ingest_landed_files(files: DataFrame, out: str) -> DataFrame:
     totals = expense_totals(sums)
     write_csv(totals, f"{out}/totals.csv")
     return totals
+
+
+def load_landed_warehouse(files: DataFrame, root: str, out: str) -> DataFrame:
+    """Build the warehouse under `root` from the ledger and registry files of a landing folder; return its facts with their files.
+
+    `files` is a table of (path, content), or `landed_files` of a real folder. Below `out` are the reports: what became of
+    each ledger file (`files.csv`), the registry files without a CNPJ column (`skipped_registries.csv`), and the
+    consolidated rows. The warehouse itself has the rows that failed a load rule.
+    """
+    lines = scan_registry_files(files)
+    write_csv(files_without_cnpj(lines), f"{out}/skipped_registries.csv")
+    model = ExpenseModel(files, lines)
+    model.totals = ingest_landed_files(files, out).withColumnsRenamed(dict(zip(FILE, MEMBER_KEY)))
+    model.registry = write_table(read_registry_files(lines), f"{out}/registry")
+    model.consolidated = write_table(model.consolidated, f"{out}/consolidated")
+    load_warehouse(files.sparkSession, model, root)
+    return build_expense_facts(model.consolidated.withColumnsRenamed(dict(zip(MEMBER_KEY, FILE))), (*FILE,))

@@ -35,13 +35,23 @@ def consolidated_expenses(model: ExpenseModel, out: str) -> DataFrame:
 
 def expense_summary(model: ExpenseModel, out: str) -> DataFrame:
     """Summary of the valid rows, also as CSV with a compressed copy; `validation` counts rows by the first rule they fail."""
-    model = _with_stored_rows(model, out)
+    return _summary_files(_with_stored_rows(model, out), out)
+
+
+def _summary_files(model: ExpenseModel, out: str) -> DataFrame:
     write_table(model.consolidated.groupBy(validation_reason().alias("reason")).agg(F.count("*").alias("row_count")), f"{out}/validation")
     summary = write_table(model.summary, f"{out}/summary").orderBy(F.desc("total_despesas"), "razao_social", "uf")
     write_csv_twice(summary, f"{out}/despesas_agregadas")
     return summary
 
 
+def refreshed_summary(model: ExpenseModel, out: str) -> DataFrame:
+    """The summary with all files of a refresh: consolidated rows and summary as CSV, each with a compressed copy."""
+    model = _with_stored_rows(model, out)
+    write_csv_twice(model.consolidated, f"{out}/despesas_consolidadas")
+    return _summary_files(model, out)
+
+
 def expense_facts(model: ExpenseModel, out: str) -> DataFrame:
     """Facts by year and quarter; `rejects` has the rows that fail a load rule. Fails if a fact's CNPJ is no operator's."""
     model = _with_stored_rows(model, out)

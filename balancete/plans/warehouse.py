@@ -51,10 +51,11 @@ def with_reject_reason(consolidated: DataFrame) -> DataFrame:
     return consolidated.withColumn("reason", fact_reject_reason())
 
 
-def build_expense_facts(consolidated: DataFrame) -> DataFrame:
-    """Fact rows: consolidated rows that pass the load rules, keys trimmed; negatives and zero stay."""
+def build_expense_facts(consolidated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows: consolidated rows that pass the load rules, keys trimmed; negatives and zero stay. `keep` names other columns to keep."""
     kept = with_reject_reason(consolidated).filter(F.col("reason").isNull())
     return kept.select(
+        *keep,
         strip_ws("registro_ans").alias("registro_ans"),
         digits_only("cnpj").alias("cnpj"),
         strip_ws("razao_social").alias("razao_social"),

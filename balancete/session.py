@@ -40,9 +40,24 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/balancete/{job}/run-{uuid.uuid4().hex}"
 
 
-def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The folder in which a job over a data folder keeps its state from one run to the next."""
-    return f"{shared_dir(spark)}/balancete/{job}/state-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+def state_dir(spark: SparkSession, job: str, data_dir: str, table: str | None = None) -> str:
+    """The folder in which a job over a data folder keeps its state from one run to the next.
+
+    A job that remembers a table's files by their names names the table: when one of its files is replaced, removed or
+    added, the folder is another one, and the job begins anew.
+    """
+    known = data_dir.rstrip("/") + (_file_versions(spark, f"{data_dir.rstrip('/')}/{table}.parquet") if table else "")
+    return f"{shared_dir(spark)}/balancete/{job}/state-{hashlib.sha256(known.encode()).hexdigest()[:16]}"
+
+
+def _file_versions(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of change of all files at a path."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(found))
 
 
 class Stored(NamedTuple):

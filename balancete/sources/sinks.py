@@ -54,14 +54,16 @@ def write_csv_twice(df: DataFrame, path: str) -> None:
 POINTER = "_CURRENT"
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file of one line."""
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The line of such a file, or None if there is no file."""
     if not path_exists(spark, path):
         return None
     fs, p = _fs(spark, path)
@@ -90,10 +92,10 @@ class VersionedTable:
         return path
 
     def publish(self, version_path: str) -> None:
-        _write_text(self.spark, f"{self.root}/{POINTER}", version_path)
+        write_text(self.spark, f"{self.root}/{POINTER}", version_path)
 
     def current(self) -> str | None:
-        return _read_text(self.spark, f"{self.root}/{POINTER}")
+        return read_text(self.spark, f"{self.root}/{POINTER}")
 
     def read(self) -> DataFrame:
         v = self.current()

@@ -7,8 +7,10 @@ import os
 import pytest
 
 from balancete.plans import jobs
+from balancete.plans.ingest import ingest_ledgers
 from balancete.plans.load import read_warehouse_table
 from balancete.session import state_dir
+from ledger_rows import SCHEMA, line
 
 
 def rows(df):
@@ -35,3 +37,11 @@ def test_second_load_replaces_the_tables(spark, sf001):
     before = rows(read_warehouse_table(spark, root, "operadoras"))
     assert rows(jobs.load_warehouse(spark, sf001)) == first
     assert rows(read_warehouse_table(spark, root, "operadoras")) == before
+
+
+def test_replaced_file_begins_anew(spark, scratch):
+    """A ledger file replaced under its name gives the totals of batch ingestion; an unchanged one resumes."""
+    lines = [line("a.zip", f"{k}T2025.csv", 2, "1", "EVENTOS", "10") for k in (1, 2, 3)]
+    for chosen in (lines[:2], lines[:2], lines[2:]):
+        spark.createDataFrame(chosen, SCHEMA).write.mode("overwrite").parquet(f"{scratch}/ledger_lines.parquet")
+        assert rows(jobs.stream_ledger_totals(spark, scratch)) == rows(ingest_ledgers(spark.read.parquet(f"{scratch}/ledger_lines.parquet")))
