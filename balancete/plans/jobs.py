@@ -21,7 +21,7 @@ from balancete.operators.search import search_operators as _search
 from balancete.plans import accounts, audits, landed, lookups, names, outputs, quality, refresh, reports, requests
 from balancete.plans import warehouse as wh
 from balancete.plans.warehouse import ExpenseModel
-from balancete.session import new_run_dir, read_table, state_dir
+from balancete.session import list_dirs, new_run_dir, read_table, state_dir
 from balancete.sources import archives as _archives
 from balancete.sources import landed_ledgers as _landed_ledgers
 from balancete.sources import listing as _listing
@@ -400,25 +400,34 @@ def export_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export(spark, _model(spark, data_dir), new_run_dir(spark, "exports"))
 
 
+def _stream(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Folder and name pattern of a table's files, whether it is a single file or a folder of them."""
+    name = f"{table}.parquet"
+    return (f"{data_dir.rstrip('/')}/{name}", "*.parquet") if name in list_dirs(spark, data_dir) else (data_dir, name)
+
+
 def stream_ledger_totals(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     from balancete.streaming.ledger_totals import run_ledger_totals
 
-    return run_ledger_totals(spark, data_dir, state or state_dir(spark, "ledger_stream", data_dir, "ledger_lines"), pattern="ledger_lines.parquet")
+    folder, pattern = _stream(spark, data_dir, "ledger_lines")
+    return run_ledger_totals(spark, folder, state or state_dir(spark, "ledger_stream", data_dir, "ledger_lines"), pattern=pattern)
 
 
 def stream_registry_upsert(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     from balancete.streaming.registry_upsert import run_registry_upsert
 
+    folder, pattern = _stream(spark, data_dir, "registry_lines")
     return run_registry_upsert(
-        spark, data_dir, read_table(spark, data_dir, "operator_snapshot"), state or state_dir(spark, "registry_stream", data_dir, "registry_lines"),
-        pattern="registry_lines.parquet",
+        spark, folder, read_table(spark, data_dir, "operator_snapshot"), state or state_dir(spark, "registry_stream", data_dir, "registry_lines"),
+        pattern=pattern,
     )
 
 
 def request_rate_by_hour(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     from balancete.streaming.request_rate import run_request_rate
 
-    return run_request_rate(spark, data_dir, state or state_dir(spark, "request_stream", data_dir, "lookup_requests"), pattern="lookup_requests.parquet")
+    folder, pattern = _stream(spark, data_dir, "lookup_requests")
+    return run_request_rate(spark, folder, state or state_dir(spark, "request_stream", data_dir, "lookup_requests"), pattern=pattern)
 
 
 def incremental_archive_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:

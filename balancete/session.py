@@ -12,7 +12,8 @@ import tempfile
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,6 +86,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_within(spark: SparkSession, folder: str, path: Column) -> Column:
+    """The part of a file's full path that lies within a folder, however its file system is written."""
+    fs, p = _fs(spark, folder)
+    root = fs.makeQualified(p).toUri().getPath()
+    return F.substr(path, F.locate(root, path) + len(root) + 1)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
