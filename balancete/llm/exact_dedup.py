@@ -54,4 +54,4 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without those whose text another one with a larger id repeats; columns stay as they are."""
     dropped = duplicate_groups(docs, id_col, text_col).filter(~F.col("kept")).select(F.col(id_col).alias("dropped_id_")).distinct()
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("dropped_id_")), "left_anti")
+    return docs.alias("docs").join(dropped.alias("dropped"), F.col(f"docs.{id_col}").eqNullSafe(F.col("dropped.dropped_id_")), "left_anti")

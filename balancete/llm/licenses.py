@@ -45,7 +45,7 @@ VERSION, CLOSE_VERSION = "( version)?( v ?| )", "( version)?( ?v ?| ?)"
 
 #: Label, keyword, name in a notice (# for what is before a version), and SPDX identifier written as words, if the row has one.
 LICENSES = [
-    ("mit", "mit", "mit( style)?", "mit"),
+    ("mit", "mit", "mit( style| x11)?", "mit"),
     ("mit", "expat", "expat", ""),
     ("mit", "x11", "x11", "x11"),
     ("mit-0", "mit", "mit (no attribution|0)", "mit 0"),
@@ -99,12 +99,18 @@ LICENSES = [
     ("openssl", "openssl", "openssl", "openssl"),
     ("ms-pl", "microsoft", "microsoft public", "ms pl"),
     ("ms-pl", "ms", "ms pl", ""),
+    ("elastic-2.0", "elastic", "elastic license(#2( 0)?)?", "elastic 2 0"),
+    ("cecill", "cecill", "cecill( [abc])?(#[12]( [01])?)?", "cecill( [abc])?( [12] [01])?"),
+    ("afl-3.0", "academic", "academic free license(#3( 0)?)?", "afl 3 0"),
     ("ofl-1.1", "font", "(sil )?open font license(#1 1)?", "ofl 1 1"),
     ("odbl-1.0", "database", "open (data commons open )?database license(#1( 0)?)?", "odbl 1 0"),
     ("cc0-1.0", "cc0", "cc0( 1 0)?( universal)?", "cc0 1 0"),
     ("cc0-1.0", "creative", "creative commons zero( 1 0)?( universal)?", ""),
 ]
 
+#: Names that also mean software; in a notice, "license" must follow: `available under PostgreSQL 12` names none.
+SOFTWARE = {"x11", "apache( software)?", "postgresql", "openssl", "expat", "zlib( libpng)?"}
+
 #: Abbreviated families with their versions. Those in the first list mean a licence wherever they stand, the others by a notice or a version.
 CLEAR_FAMILIES = [("gpl", "1.0 2.0 3.0"), ("lgpl", "2.0 2.1 3.0"), ("agpl", "1.0 3.0"), ("gfdl", "1.1 1.2 1.3"), ("eupl", "1.1 1.2"), ("cddl", "1.0 1.1")]
 OTHER_FAMILIES = [("mpl", "1.0 1.1 2.0"), ("epl", "1.0 2.0"), ("cpl", "1.0"), ("ofl", "1.1"), ("bsl", "1.0"), ("busl", "1.1"), ("sspl", "1.0"), ("odbl", "1.0")]
@@ -116,6 +122,8 @@ CLEAR_NAMES = [
     ("bsd-3-clause", "bsd", "(bsd 3 clause|3 clause bsd|three clause bsd)"),
     ("bsd-4-clause", "bsd", "(bsd 4 clause|4 clause bsd|four clause bsd)"),
     ("0bsd", "0bsd", "0bsd"),
+    ("mit", "mit", "mit x11"),
+    ("cecill", "cecill", "cecill( [abc])?"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("cc0-1.0", "cc0", "cc0( 1 0)?( universal)?"),
@@ -159,7 +167,8 @@ def default_rules() -> list[Rule]:
     rules = list(PHRASES)
 
     def in_notices(label: str, keyword: str, name: str) -> list[Rule]:
-        return [Rule(label, anchors, keyword, notice.format(name=name), priority) for anchors, notice, priority in NOTICES]
+        said = (lambda notice: notice.replace("( licen[cs]e)?", " licen[cs]e")) if name in SOFTWARE else str
+        return [Rule(label, anchors, keyword, said(notice).format(name=name), priority) for anchors, notice, priority in NOTICES]
 
     for label, keyword, name, identifier in LICENSES:
         name = name.replace("#", VERSION)
@@ -184,6 +193,7 @@ def default_rules() -> list[Rule]:
     rules += [Rule(label, (word,), word, sentence, 1) for label, word, sentence in SENTENCES]
     for part, title, code in CC_PARTS:
         rules.append(Rule(f"cc-by{part}", ("cc",), "cc", f"cc by{code}( [1-4] [05])?( international| unported)?", 1))
+        rules.append(Rule(f"cc-by{part}", ("creative",), "creative", f"creative commons( cc)? by{code}( [1-4] [05])?( international| unported)?( licen[cs]e)?", 1))
         rules.append(Rule(f"cc-by{part}", ("creative",), "creative", f"creative commons attribution{title}( [1-4] [05])?( international| unported)?( public)?( licen[cs]e)?", 1))
     rules += [
         Rule("public-domain", ("domain",), "domain", "(in|into|to) the public domain", 1),

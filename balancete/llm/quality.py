@@ -25,6 +25,8 @@ SLICE = 1 << 20
 #: Documents of each label to learn from.
 DOCUMENTS = 4000
 PENALTY, ROUNDS = 1.0, 12
+#: Parts of the labelled documents, each of which is left out of one model that sets the curve.
+PARTS = 4
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -118,18 +120,27 @@ def curve(margin: np.ndarray, good: np.ndarray, rounds: int = 50) -> tuple[float
 
 
 def fit(rows: list[np.ndarray], good: np.ndarray) -> Model:
-    """Model of documents given by their indicators; a fifth of them sets the curve. With one label only, every text scores 0.5."""
+    """Model of documents given by their indicators. With one label only, every text scores 0.5.
+
+    All of them set the curve, each by its margin under a model that didn't see it, if each label has enough.
+    """
     if good.all() or not good.any():
         return Model(np.zeros(FEATURES), 0.0, 1.0, 0.0)
-    tune = np.arange(len(rows)) % 5 == 0
-    if good[tune].all() or not good[tune].any() or good[~tune].all() or not good[~tune].any():
-        tune = np.zeros(len(rows), bool)
-    learn_from = np.flatnonzero(~tune)
-    part = [rows[i] for i in learn_from]
-    weights, bias = descend(part, good[learn_from], log_ratios(part, good[learn_from]))
-    on = np.flatnonzero(tune) if tune.any() else learn_from
-    margin = np.array([weights[rows[i]].sum() / np.sqrt(max(1, len(rows[i]))) for i in on]) + bias
-    return Model(weights, bias, *curve(margin, good[on]))
+    margin, part = np.zeros(len(rows)), np.zeros(len(rows), np.int64)
+    for label in (True, False):
+        part[good == label] = np.arange((good == label).sum()) % PARTS
+
+    def fitted(chosen: np.ndarray) -> tuple[np.ndarray, float]:
+        own = [rows[i] for i in np.flatnonzero(chosen)]
+        return descend(own, good[chosen], log_ratios(own, good[chosen]))
+
+    weights, bias = fitted(part >= 0)
+    enough = min(good.sum(), (~good).sum()) >= PARTS
+    for k in range(PARTS):
+        w, b = fitted(part != k) if enough else (weights, bias)
+        for i in np.flatnonzero(part == k):
+            margin[i] = w[rows[i]].sum() / np.sqrt(max(1, len(rows[i]))) + b
+    return Model(weights, bias, *curve(margin, good))
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", documents: int = DOCUMENTS) -> Model:

@@ -203,4 +203,4 @@ def one_of_each_group(docs: DataFrame, words: int, radius: int, id_col: str = "d
     """The documents of which no near duplicate has a smaller id; columns stay as they are. Rows that repeat a kept id stay."""
     found = near_duplicates(docs, words, radius, id_col, text_col)
     dropped = found.filter(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("dropped_id_")).distinct()
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("dropped_id_")), "left_anti")
+    return docs.alias("docs").join(dropped.alias("dropped"), F.col(f"docs.{id_col}").eqNullSafe(F.col("dropped.dropped_id_")), "left_anti")

@@ -116,3 +116,14 @@ def test_nearest_vectors(spark):
         scores = sorted((-int(v @ whole[q]), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))[:4]
         assert [(r.rank, r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == [(k, i, -s) for k, (s, i) in enumerate(scores, 1)]
     assert top_k(df.limit(0).withColumn("embedding", scaled("embedding")), F.lit(True), 4).count() == 0
+
+
+def test_software_of_the_same_name_is_no_licence(spark):
+    """Lines made up for the test: names that mean software, and licences written in other ways."""
+    lines = {
+        "available under Apache Spark 3": "", "available under PostgreSQL 12": "", "distributed under X11 and Wayland": "",
+        "available under the PostgreSQL License": "postgresql", "released under the X11 license": "mit", "MIT/X11": "mit", "licensed under MIT/X11": "mit", "Creative Commons BY-SA 3.0": "cc-by-sa",
+        "the Elastic License 2.0": "elastic-2.0", "sous licence CeCILL-B": "cecill", "Academic Free License 3.0": "afl-3.0",
+    }
+    rows = spark.createDataFrame([(x,) for x in lines], "text string").select("text", detections("text")["found"]["label"].alias("labels")).collect()
+    assert {r.text: ",".join(sorted({*r.labels})) for r in rows} == lines
