@@ -19,27 +19,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Documents in a language that the labelled ones teach; those without letters or in another language go."""
     languages = language_id.learn(docs.filter(~held_out("doc_id")))
     found = language_id.language("text", languages)
-    return docs.withColumn("found_", found).filter(language_id.is_known("text", F.col("found_"))).drop("found_")
+    judged = docs.select(F.struct("*").alias("row"), found.alias("found"))  # no column of the documents can clash
+    return judged.filter(language_id.is_known(F.col("row.text"), F.col("found"))).select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model doesn't reject."""
+    """Documents that the quality model doesn't reject. Null and empty texts score alike; without labels, all stay."""
     model = quality.learn(docs, read_table(spark, sf_dir, "labels").filter(~held_out("doc_id")))
-    return docs.withColumn("score_", quality.quality("text", model)).filter(F.col("score_") >= queries.GOOD_FROM).drop("score_")
+    scored = docs.select(F.struct("*").alias("row"), quality.quality("text", model).alias("score"))
+    return scored.filter(F.col("score") >= queries.GOOD_FROM).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
+    """Of equal texts the document with the largest id; null counts as empty. Rows that repeat an id share its fate."""
     return exact_dedup.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """Of each group of near duplicates the document with the smallest id; texts without words are one group."""
     return simhash.one_of_each_group(docs, queries.SHINGLE_WORDS, queries.MAX_BITS)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in pieces, each with its training sequence and its place there."""
+    """Token ids of all documents in pieces, each with its training sequence and its place there; null counts as empty."""
     pieces = packing.pieces(docs, queries.tokenizer_file(queries.WORD_BPE), end_id=queries.END_OF_DOCUMENT)
     return packing.pack(pieces, ["doc_id", "start"])
 
