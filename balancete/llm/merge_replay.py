@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding by replaying all merges over a corpus at once, from a file of ranks.
 
-The texts that a Python worker meets are a corpus, of which it keeps the distinct words. New ones lie one after
-another, and an index leads from the rank of each token pair to its positions in them. Ranks are taken in ascending
+The texts that a Python worker meets are a corpus, of which it keeps the distinct stretches, mostly words, between
+places where the split pattern surely cuts. The words of new ones lie one after another, and an index leads from the rank of each token pair to its positions in them. Ranks are taken in ascending
 order. A merge looks only at the two pairs beside it, so a word of any length costs no more than its own merges.
 """
 
@@ -10,26 +10,28 @@ from __future__ import annotations
 import base64
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import count, islice
-from operator import itemgetter
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-from balancete.llm.words import as_binary, ragged, text_bytes
+from balancete.llm.words import as_binary, ragged, text_bytes, word_starts
 
 #: How texts are split into words that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words that are looked up together; it bounds the memory of a task whatever the length of its texts.
-STEP_WORDS = 1_000_000
-#: Distinct words of a corpus, after which a new one begins.
-KNOWN_WORDS = 600_000
+#: Bytes of text that are looked up together; it bounds the memory of a task whatever the length of its texts.
+STEP_BYTES = 4 << 20
+#: Distinct stretches of a corpus, after which a new one begins.
+KNOWN = 1_200_000
+#: Token pairs whose ranks are remembered.
+PAIRS = 500_000
 _UNASSIGNED = "͸"
 
 
@@ -58,9 +60,9 @@ class _PairRanks(dict):
 
 
 class Ranks:
-    """The tokens of a rank file, in which a token's rank is its id, with the ids of the words met so far."""
+    """The tokens of a rank file, in which a token's rank is its id, with the ids of the stretches of text met so far."""
 
-    def __init__(self, rank: dict[bytes, int], pattern: str = PATTERN, most: int = KNOWN_WORDS):
+    def __init__(self, rank: dict[bytes, int], pattern: str = PATTERN, most: int = KNOWN):
         self.rank, self.most = rank, most
         self.pattern = regex.compile(pattern)
         self.newer = {*map(chr, newer_characters())}
@@ -75,14 +77,13 @@ class Ranks:
     def forget(self) -> None:
         """Begin a new corpus."""
         self.merged.clear()
-        self.place: defaultdict[str, int] = defaultdict(count().__next__)  # of each distinct word
+        self.stretches = pa.array([], pa.large_binary())
         self.starts, self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def words(self, text: str) -> Iterator[str]:
+    def words(self, text: str) -> Iterable[str]:
         """The words of a text in turn."""
         if text.isascii() or self.newer.isdisjoint(text):
-            # a list is quicker, but a long text's would be large
-            return iter(self.pattern.findall(text)) if len(text) < STEP_WORDS else map(itemgetter(0), self.pattern.finditer(text))
+            return self.pattern.findall(text)
         return (text[slice(*m.span())] for m in self.pattern.finditer(text.translate(newer_characters())))
 
     def replay(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -97,6 +98,8 @@ class Ranks:
         ranks = np.array([merged[p] for p in pairs.tolist()], np.int64)[kind] if len(pairs) else left
         order = np.argsort(ranks, kind="stable")
         found, first = np.unique(ranks[order], return_index=True)
+        if len(merged) > PAIRS:
+            merged.clear()
         places = {r: p.tolist() for r, p in zip(found.tolist(), np.split(left[order], first[1:])) if r >= 0}
         token = symbols.tolist()
         after = np.where(ends[:n], -1, np.arange(1, n + 1)).tolist()
@@ -164,46 +167,61 @@ class Ranks:
                     heappush(waiting, (pair(left), left))
         return np.array([t for t in token if t >= 0], np.uint32)
 
-    def learn(self) -> None:
-        """Encode the words that are new in the corpus. One that is a token itself is never merged from parts."""
-        words = [w.encode() for w in islice(self.place, len(self.starts), None)]
+    def learn(self, stretches: pa.Array) -> None:
+        """Encode stretches that are new in the corpus. A word that is a token itself is never merged from parts."""
+        place: defaultdict[str, int] = defaultdict(count().__next__)  # of each distinct word
+        found, sizes = array("q"), array("q")
+        for stretch in stretches.cast(pa.large_string()).to_pylist():
+            before = len(found)
+            found.extend(map(place.__getitem__, self.words(stretch)))
+            sizes.append(len(found) - before)
+        words = [w.encode() for w in place]
         whole = np.array([self.rank.get(w, -1) for w in words], np.int64)
         ids, offsets = self.replay([w for w, token in zip(words, whole) if token < 0])
         starts, counts = np.arange(len(words)), np.ones(len(words), np.int64)
         starts[whole < 0], counts[whole < 0] = len(words) + offsets[:-1], np.diff(offsets)
-        self.starts, self.counts = np.concatenate([self.starts, starts + len(self.ids)]), np.concatenate([self.counts, counts])
-        self.ids = np.concatenate([self.ids, whole.astype(np.uint32), ids])
-
-    def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        word, ends = np.array(found, np.int64), np.cumsum(np.array(sizes, np.int64))
+        upto = np.concatenate([[0], np.cumsum(counts[word])])
+        upto = upto[np.concatenate([[0], ends])]
+        self.stretches = pa.concat_arrays([self.stretches, stretches])
+        self.starts, self.counts = np.concatenate([self.starts, upto[:-1] + len(self.ids)]), np.concatenate([self.counts, np.diff(upto)])
+        self.ids = np.concatenate([self.ids, np.concatenate([whole.astype(np.uint32), ids])[ragged(starts[word], counts[word])]])
+
+    def ids_of(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all stretches in one array, and how many each has."""
+        if len(self.stretches) > self.most:
+            self.forget()
+        coded = stretches.dictionary_encode()
+        known = pc.index_in(coded.dictionary, value_set=self.stretches)
+        new = pc.is_null(known)
+        place = known.fill_null(0).to_numpy().astype(np.int64)
+        place[new.to_numpy(zero_copy_only=False)] = len(self.stretches) + np.arange(known.null_count)
+        if known.null_count:
+            self.learn(coded.dictionary.filter(new))
+        at = place[coded.indices.to_numpy()]
+        return self.ids[ragged(self.starts[at], self.counts[at])], self.counts[at]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array and the offset of each text's ids, n + 1 long; null counts as empty."""
-        parts: list[np.ndarray] = [np.zeros(0, np.uint32)]
-        lengths: list[int] = []
-        found, ends = array("q"), []  # the place of each word; each text with the number of words up to its end
-
-        def finish() -> None:
-            self.learn()
-            word = np.array(found, np.int64)
-            counts = self.counts[word]
-            parts.append(self.ids[ragged(self.starts[word], counts)])
-            upto, begin = np.concatenate([[0], np.cumsum(counts)]), 0
-            for text, end in ends:
-                lengths[text] += int(upto[end] - upto[begin])
-                begin = end
-            del found[:], ends[:]
-            if len(self.place) > self.most:
-                self.forget()
-
-        for k, text in enumerate(texts):
-            lengths.append(0)
-            words = self.words(text or "")
-            while True:
-                found.extend(map(self.place.__getitem__, islice(words, STEP_WORDS - len(found))))
-                ends.append((k, len(found)))
-                if len(found) < STEP_WORDS:
-                    break
-                finish()
-        finish()
-        return np.concatenate(parts), np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        data, offsets = text_bytes(texts)
+        parts, upto = [np.zeros(0, np.uint32)], np.zeros(len(offsets), np.int64)
+        begin, total, step = 0, 0, STEP_BYTES
+        while begin < len(data):
+            end = min(begin + step, len(data))
+            first, last = np.searchsorted(offsets, [begin, end + 1])
+            starts = word_starts(data[begin:end], np.concatenate([[0], offsets[first:last] - begin]))
+            if end < len(data):  # the last stretch may go on
+                if len(starts) < 3:
+                    step *= 2
+                    continue
+                starts = starts[:-1]
+                end = begin + int(starts[-1])
+            ids, counts = self.ids_of(as_binary(data[begin:end], starts))
+            parts.append(ids)
+            last = np.searchsorted(offsets, end + 1)
+            upto[first:last] = total + np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets[first:last] - begin)]
+            begin, total, step = end, total + len(ids), STEP_BYTES
+        return np.concatenate(parts), upto
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The bytes of each range of ids."""
@@ -214,6 +232,7 @@ class Ranks:
 @lru_cache(maxsize=2)
 def load_ranks(path: str, pattern: str = PATTERN) -> Ranks:
     """The tokens of a rank file: a line for each, with its bytes in base 64 and its rank."""
+    pa.set_memory_pool(pa.system_memory_pool())  # gives memory back between batches
     with open(path, "rb") as lines:
         return Ranks({base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}, pattern)
 
@@ -227,7 +246,7 @@ def encode(text: Column | str, path: str, pattern: str = PATTERN) -> Column:
 
     @arrow_udf("binary")
     def ids_of(texts: pa.Array) -> pa.Array:
-        ids, offsets = load_ranks(path, pattern).encode(t.as_py() for t in texts)
+        ids, offsets = load_ranks(path, pattern).encode(texts)
         return as_binary(ids.astype("<u4", copy=False).view(np.uint8), offsets * 4).cast(pa.binary())
 
     return ids_of(text)

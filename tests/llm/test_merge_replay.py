@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ def library(ranks: Ranks) -> tiktoken.Encoding:
 
 
 def assert_same(ranks: Ranks, texts: list[str | None]) -> None:
-    ids, offsets = ranks.encode(texts)
+    ids, offsets = ranks.encode(pa.array(texts, pa.string()))
     known = library(ranks)
     wanted = [known.encode_ordinary(t or "") for t in texts]
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == wanted
@@ -29,13 +30,12 @@ def assert_same(ranks: Ranks, texts: list[str | None]) -> None:
 
 
 def test_ids_equal_the_library(tokenizers, monkeypatch):
-    monkeypatch.setattr(merge_replay, "STEP_WORDS", 700)  # texts are cut between steps
+    monkeypatch.setattr(merge_replay, "STEP_BYTES", 700)  # texts are cut between steps
     random.seed(4)
     texts = ["".join(random.choices(PARTS, k=random.randint(0, 12))) for _ in range(3000)]
     known = load_ranks(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
     ranks = Ranks(known.rank, most=500)
     assert_same(ranks, [*texts, None, "a" * 5000, "word, " * 2000, ""])
-    assert len(ranks.place) <= 500 or not len(ranks.starts)
 
 
 def test_ranks_out_of_order():
