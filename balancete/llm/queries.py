@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from balancete.llm import bpe, exact_dedup, html_text, importance, language_id, licenses, merge_replay, packing, quality, simhash, topk_search, url_filter, vector_codes
+from balancete.llm import distinct_words, exact_dedup, html_text, importance, language_id, licenses, merge_replay, packing, quality, simhash, topk_search, url_filter, vector_codes
 from balancete.llm.sampling import held_out
 from balancete.llm.spread import attach
 from balancete.session import read_table
@@ -48,12 +48,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text that they decode to."""
-    both = read_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip("text", tokenizer_file(BYTE_BPE)).alias("both"))
+    both = distinct_words.round_trips(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE))
     return both.select(
-        "doc_id",
-        F.shiftright(F.octet_length("both.ids"), 2).cast("long").alias("n_tokens"),
-        F.sha2("both.ids", 256).alias("ids_sha256"),
-        F.sha2("both.text", 256).alias("decoded_sha256"),
+        F.col("key").alias("doc_id"),
+        F.shiftright(F.octet_length("ids"), 2).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
