@@ -1,13 +1,13 @@
 """Byte-pair encoding of a whole table through one table of its distinct words, and decoding by a join of ids to pieces.
 
-Texts are cut into words in blocks of a few megabytes. A block keeps its distinct words once, and each text becomes a
-list of places in that word list. Only the word lists are shuffled to encode each distinct word of the corpus once;
+Texts are cut into words in blocks of a few megabytes. A block keeps its distinct words once, and its texts become
+places in that word list. Only the word lists are shuffled to encode each distinct word of the corpus once;
 the ids then go back to their block and, by position, to the texts.
 """
 
 from __future__ import annotations
 
-import uuid
+import secrets
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,13 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from balancete.llm.bpe import WordTable, word_table
-from balancete.llm.spread import attach
 from balancete.llm.words import as_binary, ragged, slices, text_bytes, word_starts
 from balancete.session import store
 
+#: Bytes of text in a block. Larger blocks repeat fewer words and take more memory.
+BLOCK_BYTES = 16 << 20
+
 
 def _word_offsets(table: WordTable, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of the texts, the offsets between their words and those between the texts.
@@ -39,30 +41,40 @@ def _word_offsets(table: WordTable, texts: pa.Array) -> tuple[np.ndarray, np.nda
     return data, starts, offsets
 
 
-def _places_type(n_words: int) -> str:
-    return "<u2" if n_words <= 1 << 16 else "<u4"
+def _packed(places: np.ndarray) -> bytes:
+    """Places compressed by bytes of equal weight; frequent words have low places, so most high bytes are zero."""
+    return pa.compress(np.ascontiguousarray(places.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
 def _cut(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (key, text) to (key, block, places, words); the first row of a block holds its distinct words."""
+    """Rows (key, text) to one row for each block: its keys, the words in each text, their places, and the distinct words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, texts, begin = batch.column(0), batch.column(1).fill_null(""), 0
-            for part in slices(texts):
+            for part in slices(texts, BLOCK_BYTES):
                 data, starts, offsets = _word_offsets(word_table(path), part)
                 coded = as_binary(data, starts).dictionary_encode()
-                places = coded.indices.to_numpy().astype(_places_type(len(coded.dictionary)))
-                at = np.searchsorted(starts, offsets) * places.itemsize
-                words = pa.array([coded.dictionary.cast(pa.large_string()).to_pylist()] + [None] * (len(part) - 1), pa.list_(pa.string()))
-                block = pa.array([uuid.uuid4().hex] * len(part), pa.string())
-                columns = [keys.slice(begin, len(part)), block, as_binary(places.view(np.uint8), at).cast(pa.binary()), words]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "block", "places", "words"])
+                counts = np.diff(np.searchsorted(starts, offsets)).astype(np.int32)
+                one = [pa.array([secrets.randbits(63)], pa.int64())]
+                one += [_single(x) for x in (keys.slice(begin, len(part)), pa.array(counts))]
+                one += [pa.array([_packed(coded.indices.to_numpy())], pa.binary()), _single(coded.dictionary.cast(pa.large_string()).cast(pa.string()))]
+                yield pa.RecordBatch.from_arrays(one, names=["block", "keys", "counts", "places", "words"])
                 begin += len(part)
 
     return run
 
 
+def _single(values: pa.Array) -> pa.Array:
+    """One list of all the values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def _word_ids(word: Column | str, path: str) -> Column:
     @arrow_udf("array<int>")
     def ids_of(words: pa.Array) -> pa.Array:
@@ -88,13 +100,13 @@ def encode_words(words: DataFrame, path: str) -> DataFrame:
     return spelled.agg(order.alias("order")).select("word", F.col("order.id").alias("ids"), F.unhex(F.array_join("order.piece", "")).alias("spelled"))
 
 
-def _join_up(texts: pa.Table, words: pa.Table) -> pa.Table:
+def _join_up(blocks: pa.Table, words: pa.Table) -> pa.Table:
     """The texts of one block from the ids and bytes of its words."""
-    words = words.sort_by("place").combine_chunks()
+    keys, counts = (blocks[c].chunk(0)[0].values for c in ("keys", "counts"))
+    upto = np.r_[0, np.cumsum(counts.to_numpy(), dtype=np.int64)]
+    places = _unpacked(blocks["places"][0].as_py(), int(upto[-1]))
+    words = words.sort_by("place")
     ids, spelled = (pa.concat_arrays(words[c].chunks) if words[c].num_chunks else pa.array([], words[c].type) for c in ("ids", "spelled"))
-    raw = [np.frombuffer(p, _places_type(len(words))) for p in texts["places"].to_pylist()]
-    upto = np.r_[0, np.cumsum([len(r) for r in raw])]
-    places = np.concatenate(raw).astype(np.int64)
     sizes = pc.list_value_length(ids).to_numpy(zero_copy_only=False).astype(np.int64)
     lengths = sizes[places]
     flat = ids.flatten().to_numpy().astype("<u4")[ragged((np.cumsum(sizes) - sizes)[places], lengths)]
@@ -105,7 +117,7 @@ def _join_up(texts: pa.Table, words: pa.Table) -> pa.Table:
         decoded = decoded.cast(pa.string())
     except pa.ArrowInvalid:  # bytes that are no UTF-8 become U+FFFD
         decoded = pa.array([t.decode("utf-8", "replace") for t in decoded.to_pylist()], pa.string())
-    return pa.table({"key": texts["key"], "ids": coded.cast(pa.binary()), "text": decoded})
+    return pa.table({"key": keys, "ids": coded.cast(pa.binary()), "text": decoded})
 
 
 def round_trips(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -119,10 +131,19 @@ def round_trips(docs: DataFrame, path: str, key: str = "doc_id", text: str = "te
     if not word_table(path).byte_decoder:
         raise ValueError(f"{path} doesn't decode by joining the bytes of its pieces")
     key_type = docs.select(F.col(key).alias("key")).schema[0]
-    cut = StructType([key_type, StructField("block", StringType()), StructField("places", BinaryType()), StructField("words", ArrayType(StringType()))])
+    cut = StructType(
+        [
+            StructField("block", LongType()),
+            StructField("keys", ArrayType(key_type.dataType)),
+            StructField("counts", ArrayType(IntegerType())),
+            StructField("places", BinaryType()),
+            StructField("words", ArrayType(StringType())),
+        ]
+    )
     joined = StructType([key_type, StructField("ids", BinaryType()), StructField("text", StringType())])
-    texts = store(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(_cut(path), cut), "words").frame
-    words = texts.filter(F.col("words").isNotNull()).select("block", F.posexplode("words").alias("place", "word"))
-    found = attach(words, encode_words(words, path), "word", "block").select(F.col("block").alias("of_block"), F.col("place").cast(IntegerType()).alias("place"), "ids", "spelled")
-    # a block holds a few megabytes of text, or one longer text
-    return texts.select("key", "block", "places").groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(_join_up, joined)
+    blocks = store(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(_cut(path), cut), "words").frame
+    words = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word"))
+    # a word has at most one row for each block, so even the most frequent one has few
+    found = words.join(encode_words(words, path), "word").select("of_block", "place", "ids", "spelled")
+    # a block holds some megabytes of text, or one longer text
+    return blocks.select("block", "keys", "counts", "places").groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(_join_up, joined)
