@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from balancete.operators.search import count_operators as _count
 from balancete.operators.search import page_operators as _page
 from balancete.operators.search import search_operators as _search
-from balancete.plans import accounts, audits, landed, lookups, names, outputs, quality, refresh, reports, requests
+from balancete.plans import accounts, audits, landed, lookups, names, outputs, partials, quality, refresh, reports, requests
 from balancete.plans import warehouse as wh
 from balancete.plans.warehouse import ExpenseModel
 from balancete.session import list_dirs, new_run_dir, read_table, state_dir
@@ -394,6 +394,16 @@ def refresh_changed_quarters(spark: SparkSession, data_dir: str, landed_before:
     return refresh.refresh_changed_quarters(m.ledger_lines, m.registry_lines, new_run_dir(spark, "changed_quarters"), landed_before)
 
 
+def refresh_expense_summary(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """The expense summary merged from partial aggregates, of which only those of changed quarters are made anew."""
+    return partials.refresh_summary(spark, _model(spark, data_dir), state or state_dir(spark, "quarter_partials", data_dir))
+
+
+def refresh_period_means(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Mean fact amount of each quarter, merged from partial aggregates like the expense summary."""
+    return partials.refresh_period_means(spark, _model(spark, data_dir), state or state_dir(spark, "quarter_partials", data_dir))
+
+
 def export_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     from balancete.plans.load import export_outputs as _export
 

@@ -18,14 +18,14 @@ QUARTER_PARTS = 8
 Manifest = dict[str, dict]
 
 
-def _label() -> F.Column:
+def quarter_label() -> F.Column:
     return F.concat(F.col("ano").cast("string"), F.lit("T"), F.col("trimestre").cast("string"))
 
 
 def _content(facts: DataFrame) -> Manifest:
     """Rows, total and digest of each quarter. The digest doesn't depend on the order of the rows, and copies count."""
     hashes = [F.sum(F.xxhash64(F.lit(seed), *facts.columns).cast("decimal(38,0)")) for seed in (1, 2)]
-    found = facts.groupBy(_label().alias("quarter")).agg(
+    found = facts.groupBy(quarter_label().alias("quarter")).agg(
         F.count("*").alias("rows"), F.sum("vl_saldo_final").cast("string").alias("total"), F.concat_ws(":", *hashes).alias("digest")
     )
     return {r["quarter"]: r.asDict() for r in found.collect()}  # one row for each quarter
@@ -40,7 +40,7 @@ def write_quarters(facts: DataFrame, folder: str, before: Manifest) -> Manifest:
     changed = [q for q, c in content.items() if before.get(q, {}).get("digest") != c["digest"]]
     if changed:
         # a quarter with many facts is written by several tasks
-        rows = facts.withColumn("quarter", _label()).filter(F.col("quarter").isin(changed))
+        rows = facts.withColumn("quarter", quarter_label()).filter(F.col("quarter").isin(changed))
         rows = rows.repartition("quarter", F.pmod(F.xxhash64(*facts.columns), F.lit(QUARTER_PARTS)))
         rows.sortWithinPartitions("quarter", "cnpj").write.partitionBy("quarter").parquet(folder)
     return {q: c | {"path": f"{folder}/quarter={q}"} if q in changed else before[q] for q, c in content.items()}

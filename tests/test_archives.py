@@ -52,3 +52,21 @@ def test_incremental_ingest_resumes_without_repeats(spark, scratch):
     for run in (second, third):
         got = sorted(map(tuple, run.drop("error").collect()), key=str)
         assert got == want
+
+
+def test_replaced_archive_is_taken_in_once(spark, scratch):
+    """Contents made up for the test: two versions of an archive, and bytes that are no archive."""
+    schema = "archive_name string, url string, content binary"
+    versions = [make_zip({"1T2025.csv": f"REG_ANS;DESCRICAO;VL_SALDO_FINAL\r\n1;EVENTOS;{n}\r\n"}) for n in (10, 20)]
+    other = make_zip({"2T2025.csv": "REG_ANS;DESCRICAO;VL_SALDO_FINAL\r\n2;EVENTOS;5\r\n"})
+
+    def run(content):
+        rows = ingest_new_archives(spark, spark.createDataFrame([("a.zip", "u", bytearray(content)), ("b.zip", "u", bytearray(other))], schema), scratch).collect()
+        return sorted((r.archive_name, r.vl_saldo_final or "", r.error is None) for r in rows)
+
+    b = ("b.zip", "5", True)
+    assert run(versions[0]) == run(versions[0]) == [("a.zip", "10", True), b]
+    for _ in range(2):  # a failed one is tried again, and the last good rows stay
+        assert run(b"broken") == [("a.zip", "", False), ("a.zip", "10", True), b]
+    assert run(versions[1]) == run(versions[1]) == [("a.zip", "20", True), b]
+    assert run(versions[0]) == [("a.zip", "10", True), b]  # back to an earlier content
