@@ -420,7 +420,7 @@ def stream_ledger_totals(spark: SparkSession, data_dir: str, state: str | None =
     from balancete.streaming.ledger_totals import run_ledger_totals
 
     folder, pattern = _stream(spark, data_dir, "ledger_lines")
-    return run_ledger_totals(spark, folder, state or state_dir(spark, "ledger_stream", data_dir, "ledger_lines"), pattern=pattern)
+    return run_ledger_totals(spark, folder, state or state_dir(spark, "ledger_member_stream", data_dir, "ledger_lines"), pattern=pattern)
 
 
 def stream_registry_upsert(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:

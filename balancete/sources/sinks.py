@@ -131,6 +131,10 @@ class BatchVersions:
         c = self._complete()
         return c[-1][1] if c else None
 
+    def each(self) -> list[str]:
+        """One complete version of every batch."""
+        return list(dict(self._complete()).values())
+
     def write(self, df: DataFrame, batch_id: int) -> str:
         path = f"{self.root}/b{batch_id:010d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)

@@ -1,11 +1,10 @@
 """Expense totals maintained as ledger lines arrive, restartable from a checkpoint.
 
-The stream de-duplicates line identities and aggregates per (archive,
-member, registration) in Spark's state store; each micro-batch upserts the
-changed groups into a per-batch version of the totals table. The rule that
-drops a whole member on one bad line is applied when the table is read, so
-the result after all lines have arrived equals the batch ingestion exactly,
-whatever the batch boundaries, and a replayed batch rewrites the same rows.
+Arrived lines are appended to a table partitioned by member file. Each micro-batch makes the totals of the members it
+touches anew from that table and stores them alone; the latest ones of a member count. So Spark's state store holds
+nothing, however many lines arrive. A replayed batch appends lines that are there already, and repeated lines count
+once. The rule that drops a whole member on one bad line is applied when the totals are read, so the result after all
+lines have arrived equals the batch ingestion exactly, whatever the batch boundaries.
 """
 
 from __future__ import annotations
@@ -13,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from balancete.session import store
 from balancete.sources.ledger import LINE_KEY, MEMBER_KEY, annotate_lines
 from balancete.sources.sinks import BatchVersions
 
 GROUP_KEY = ["archive", "member", "registro_ans", "ano", "trimestre"]
+#: Partitions of the table of arrived lines; a batch reads those of its members.
+MEMBER_PARTS = 256
 
 
 def _null_safe_anti(current: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
@@ -40,6 +42,37 @@ def upsert_batch(versions: BatchVersions, keys: list[str]):
     return run
 
 
+def member_totals(lines: DataFrame) -> DataFrame:
+    """Totals and line counts for each member and registration; repeated lines count once."""
+    return lines.dropDuplicates(LINE_KEY).groupBy(*GROUP_KEY).agg(
+        F.sum(F.when(F.col("expense"), F.col("amount"))).alias("total"),
+        F.count_if(F.col("expense")).alias("expense_lines"),
+        F.count_if(F.col("expense") & F.col("bad")).alias("bad_lines"),
+        F.count_if(F.col("surplus")).alias("surplus_lines"),
+    )
+
+
+def fold_members(lines_dir: str, versions: BatchVersions):
+    """foreachBatch function: store the batch's lines, then the totals of its members from all their lines so far."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        part = F.pmod(F.xxhash64(*MEMBER_KEY), F.lit(MEMBER_PARTS)).cast("int")
+        held = store(batch.withColumn("part", part), "arrived_lines")
+        # a large member is written by several tasks
+        spread = held.frame.repartition("part", F.pmod(F.xxhash64("line_no"), F.lit(8)))
+        spread.write.mode("append").partitionBy("part").parquet(lines_dir)
+        members = held.frame.select("part", *MEMBER_KEY).distinct()
+        parts = [r["part"] for r in members.select("part").distinct().collect()]  # at most MEMBER_PARTS
+        if parts:
+            arrived = spark.read.schema(held.frame.schema).parquet(lines_dir).filter(F.col("part").isin(parts))
+            same = [arrived[k].eqNullSafe(members[k]) for k in MEMBER_KEY]
+            versions.write(member_totals(arrived.join(members, same, "left_semi")).withColumn("batch_id", F.lit(batch_id)), batch_id)
+        held.discard()
+
+    return run
+
+
 def start_ledger_totals(
     spark: SparkSession, source: str, schema, state_dir: str, max_files_per_trigger: int | None = None, pattern: str = "*.parquet"
 ):
@@ -49,18 +82,10 @@ def start_ledger_totals(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(source)
     a = annotate_lines(lines).filter(F.col("header_ok") & F.col("ano").isNotNull() & (F.col("expense") | F.col("surplus")))
-    d = a.dropDuplicates(LINE_KEY)
-    g = d.groupBy(*GROUP_KEY).agg(
-        F.sum(F.when(F.col("expense"), F.col("amount"))).alias("total"),
-        F.count_if(F.col("expense")).alias("expense_lines"),
-        F.count_if(F.col("expense") & F.col("bad")).alias("bad_lines"),
-        F.count_if(F.col("surplus")).alias("surplus_lines"),
-    )
-    versions = BatchVersions(spark, f"{state_dir}/totals")
+    a = a.select(*LINE_KEY, "registro_ans", "ano", "trimestre", "expense", "surplus", "bad", "amount")
     return (
-        g.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(upsert_batch(versions, GROUP_KEY))
+        a.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
+        .foreachBatch(fold_members(f"{state_dir}/lines", BatchVersions(spark, f"{state_dir}/totals")))
         .trigger(availableNow=True)
         .start()
     )
@@ -68,14 +93,14 @@ def start_ledger_totals(
 
 def ledger_totals_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current totals, with whole-member drops applied: same rows as batch ingestion."""
-    latest = BatchVersions(spark, f"{state_dir}/totals").latest()
-    if latest is None:
+    batches = BatchVersions(spark, f"{state_dir}/totals").each()
+    if not batches:
         return spark.createDataFrame(
             [], "archive string, member string, registro_ans string, ano smallint, trimestre smallint, "
             "vl_saldo_final decimal(22,2)"
         )
-    g = spark.read.parquet(latest)
     w = Window.partitionBy(*MEMBER_KEY)
+    g = spark.read.parquet(*batches).withColumn("_last", F.max("batch_id").over(w)).filter(F.col("batch_id") == F.col("_last"))
     g = g.withColumn("_bad", F.sum(F.col("bad_lines") + F.col("surplus_lines")).over(w))
     kept = g.filter((F.col("_bad") == 0) & F.col("registro_ans").isNotNull() & (F.col("expense_lines") > 0))
     return kept.select(

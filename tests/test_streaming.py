@@ -11,8 +11,10 @@ from balancete.plans.ingest import ingest_ledgers
 from balancete.plans.warehouse import upsert_operators
 from balancete.operators.dedup import dedup_prefer_active
 from balancete.session import read_table
+from balancete.sources.ledger import LINE_KEY, annotate_lines
 from balancete.sources.registry import parse_registries
-from balancete.streaming.ledger_totals import ledger_totals_result, start_ledger_totals
+from balancete.sources.sinks import BatchVersions
+from balancete.streaming.ledger_totals import fold_members, ledger_totals_result, start_ledger_totals
 from balancete.streaming.registry_upsert import run_registry_upsert
 from balancete.streaming.request_rate import hourly_counts, run_request_rate
 from compare import same_rows
@@ -41,10 +43,25 @@ def test_ledger_totals_stream_with_restart(spark, scratch, sf001):
     # restart from the checkpoint with all files present
     q = start_ledger_totals(spark, src + "/{" + ",".join(files) + "}", schema, state, 2, "*.parquet")
     q.awaitTermination()
+    assert q.lastProgress is None or not q.lastProgress["stateOperators"]
     ok, msg = same_rows(ledger_totals_result(spark, state).collect(), ingest_ledgers(lines).collect())
     assert ok, msg
 
 
+def test_replayed_batch_changes_nothing(spark, scratch):
+    """Batches folded by hand: the second one is stopped after its lines are stored, then runs again."""
+    lines = annotate_lines(spark.createDataFrame(sample_lines(), SCHEMA)).filter("header_ok and ano is not null and (expense or surplus)")
+    lines = lines.select(*LINE_KEY, "registro_ans", "ano", "trimestre", "expense", "surplus", "bad", "amount")
+    versions = BatchVersions(spark, f"{scratch}/totals")
+    fold = fold_members(f"{scratch}/lines", versions)
+    fold(lines.filter("line_no = 2"), 0)
+    fold(lines.filter("false"), 1)
+    for _ in range(2):
+        fold(lines.filter("line_no > 2"), 2)
+    ok, msg = same_rows(ledger_totals_result(spark, scratch).collect(), ingest_ledgers(spark.createDataFrame(sample_lines(), SCHEMA)).collect())
+    assert ok, msg
+
+
 def test_registry_stream_equals_one_shot_merge(spark, scratch, sf001):
     lines = read_table(spark, sf001, "registry_lines")
     snapshot = read_table(spark, sf001, "operator_snapshot")
