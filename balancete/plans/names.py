@@ -1,23 +1,30 @@
 """Operators under nearly equal names.
 
-Names are compared as forms: upper case, without accents, punctuation and short legal endings, single blanks. A form's letter groups are all
-three neighbouring characters of it, a blank before and after included; the similarity of two forms is twice the number
-of groups they share over the sum of their numbers of groups. Two forms that reach the threshold share at least one of
-each one's rarest groups, so only forms that meet there are compared, and no pair is lost.
+Names are compared as forms: upper case, without accents, punctuation and short legal endings, single blanks. Both
+sides are dealt into cells of a few thousand forms, and each task compares one cell with another. So every pair is
+compared, and neither the number of names nor a common word decides how much a task holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.functions import registration_key
+from balancete.plans.name_pairs import near_pairs
+from balancete.session import store
 
 _ACCENTED = "ÁÀÂÃÄÅÇÉÈÊËÍÌÎÏÑÓÒÔÕÖÚÙÛÜÝ"
 _PLAIN = "AAAAAACEEEEIIIINOOOOOUUUUY"
 #: Endings that tell a company's legal form, not its name.
 LEGAL_ENDINGS = ("LTDA", "LIMITADA", "SA", "EIRELI", "ME", "EPP")
 SIMILARITY = "decimal(5,4)"
+#: Forms in a cell, about. Larger cells are sent to fewer tasks and take more memory.
+CELL_FORMS = 8192
 
 
 def name_form(name: Column | str) -> Column:
@@ -27,36 +34,33 @@ def name_form(name: Column | str) -> Column:
     return F.regexp_replace(words, f"(?:(?:^| )(?:{'|'.join(LEGAL_ENDINGS)}))+$", "")
 
 
-def _groups(form: Column) -> Column:
-    padded = F.concat(F.lit(" "), form, F.lit(" "))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda k: F.substring(padded, k, 3)))
-
-
-def similar_forms(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def similar_forms(left: DataFrame, right: DataFrame | None, threshold: float, closest: bool = False) -> DataFrame:
     """(name_a, name_b, similarity) of all pairs from the columns `form` of both sides that reach the threshold, unrounded.
 
-    `threshold` is above 0. Forms are distinct on each side and not empty.
+    Without `right`, each pair of two forms of `left` comes once, name_a before name_b. With `closest`, a name_a has
+    at least its most similar partners, and few others. `threshold` is above 0. Forms are distinct on each side and
+    not empty. Both sides are read several times.
     """
-    least = threshold / (2 - threshold)  # share of its own groups that a form must have in common with any partner
-    frequency = left.union(right).select(F.explode(_groups(F.col("form"))).alias("group")).groupBy("group").count()
-
-    def indexed(forms: DataFrame, name: str) -> DataFrame:
-        each = forms.select("form", F.explode(_groups(F.col("form"))).alias("group")).join(frequency, "group")
-        rarest = each.groupBy("form").agg(F.sort_array(F.collect_list(F.struct("count", "group"))).alias("groups"))
-        enough = F.size("groups") - F.ceil(F.size("groups") * least - 1e-9).cast("int") + 1
-        groups = F.transform("groups", lambda g: g["group"])
-        return rarest.select(F.col("form").alias(name), groups.alias(f"{name}_groups"), F.explode(F.slice(groups, 1, enough)).alias("group"))
-
-    a, b = indexed(left, "name_a"), indexed(right, "name_b")
-    sizes = [F.size(f"{n}_groups") for n in ("name_a", "name_b")]
-    near = a.join(b, "group").filter((F.least(*sizes) >= F.greatest(*sizes) * least - 1e-9) & _first_common_group())
-    similarity = 2 * F.size(F.array_intersect("name_a_groups", "name_b_groups")) / (sizes[0] + sizes[1])
-    return near.select("name_a", "name_b", similarity.alias("similarity")).filter(F.col("similarity") >= threshold)
-
-
-def _first_common_group() -> Column:
-    """True for one of the groups at which two forms meet, so that no pair comes twice: both lists have the same order."""
-    return F.col("group") == F.get(F.array_intersect("name_a_groups", "name_b_groups"), F.lit(0))
+    alone = right is None
+    cells_a = -(-left.count() // CELL_FORMS) or 1
+    cells_b = cells_a if alone else -(-right.count() // CELL_FORMS) or 1
+    cell = lambda n: F.pmod(F.xxhash64("form"), F.lit(n)).cast("int")
+    each = lambda begin, n: F.explode(F.sequence(begin, F.lit(n - 1)))
+    a = left.select("form", F.lit(True).alias("is_a"), cell(cells_a).alias("a")).withColumn("b", each(F.col("a") if alone else F.lit(0), cells_b))
+    b = (left if alone else right).select("form", F.lit(False).alias("is_a"), cell(cells_b).alias("b"))
+    b = b.withColumn("a", F.explode(F.sequence(F.lit(0), F.col("b"))) if alone else each(F.lit(0), cells_a))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = pa.Table.from_batches(batches)
+        ours, theirs = (met.filter(side)["form"].combine_chunks() for side in (met["is_a"], pc.invert(met["is_a"])))
+        same_cell = alone and met["a"][0] == met["b"][0]
+        for i, j, similarity in near_pairs(ours, theirs, threshold, closest):
+            found = pa.RecordBatch.from_arrays([ours.take(pa.array(i)), theirs.take(pa.array(j)), pa.array(similarity)], names=["name_a", "name_b", "similarity"])
+            yield found.filter(pc.less(found["name_a"], found["name_b"])) if same_cell else found
+
+    met = a.unionByName(b).repartition(cells_a * cells_b, "a", "b").groupBy("a", "b")
+    pairs = met.applyInArrow(compare, "name_a string, name_b string, similarity double")
+    return pairs.select(F.least("name_a", "name_b").alias("name_a"), F.greatest("name_a", "name_b").alias("name_b"), "similarity") if alone else pairs
 
 
 def _rounded(similarity: Column) -> Column:
@@ -66,8 +70,8 @@ def _rounded(similarity: Column) -> Column:
 def similar_operator_names(operators: DataFrame, threshold: float) -> DataFrame:
     """Pairs of name forms that reach the threshold, and forms that several CNPJs share, each with its CNPJs in order."""
     forms = operators.select(name_form("razao_social").alias("form"), "cnpj").filter("form != ''")
-    forms = forms.groupBy("form").agg(F.sort_array(F.collect_set("cnpj")).alias("cnpjs"))
-    pairs = similar_forms(forms.select("form"), forms.select("form"), threshold).filter("name_a < name_b")
+    forms = store(forms.groupBy("form").agg(F.sort_array(F.collect_set("cnpj")).alias("cnpjs")), "name_forms").frame
+    pairs = similar_forms(forms.select("form"), None, threshold)
     same = forms.filter(F.size("cnpjs") > 1).select(F.col("form").alias("name_a"), F.col("form").alias("name_b"), F.lit(1.0).alias("similarity"))
     named = lambda name, cnpjs: forms.select(F.col("form").alias(name), F.col("cnpjs").alias(cnpjs))
     found = pairs.unionByName(same).join(named("name_a", "cnpjs_a"), "name_a").join(named("name_b", "cnpjs_b"), "name_b")
@@ -83,8 +87,9 @@ def match_registrations(unmatched: DataFrame, covers: DataFrame, operators: Data
     """
     sheets = covers.select(registration_key("reg_ans").alias("registro_ans"), name_form("nome").alias("name_a"))
     sheets = sheets.filter("name_a != ''").join(unmatched, "registro_ans").select("registro_ans", "name_a", (F.col("total") / F.col("periods")).cast("double").alias("mine")).distinct()
+    sheets = store(sheets, "cover_sheets").frame  # the ledger is behind it
     known = operators.select("cnpj", "razao_social", name_form("razao_social").alias("name_b")).filter("name_b != ''")
-    pairs = similar_forms(sheets.select(F.col("name_a").alias("form")).distinct(), known.select(F.col("name_b").alias("form")).distinct(), threshold)
+    pairs = similar_forms(sheets.select(F.col("name_a").alias("form")).distinct(), known.select(F.col("name_b").alias("form")).distinct(), threshold, closest=True)
     means = expenses.groupBy("cnpj").agg((F.sum("vl_saldo_final") / F.count_distinct("ano", "trimestre")).cast("double").alias("theirs"))
     found = sheets.join(pairs, "name_a").join(known, "name_b").join(means, "cnpj", "left")
     ratio = F.when((F.col("mine") > 0) & (F.col("theirs") > 0), F.least("mine", "theirs") / F.greatest("mine", "theirs"))

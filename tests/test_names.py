@@ -8,7 +8,8 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from balancete.plans.names import match_registrations, name_form, similar_operator_names
+from balancete.plans import names
+from balancete.plans.names import match_registrations, name_form, similar_forms, similar_operator_names
 
 
 def groups(form: str) -> set[str]:
@@ -44,6 +45,21 @@ def test_no_pair_is_lost(spark):
         assert next(r.cnpjs_a for r in rows if r.name_a == r.name_b) == ["0", "x"]
 
 
+def test_pairs_meet_once_however_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(names, "CELL_FORMS", 20)
+    forms = [f"SAUDE {a}{b}" for a in "ABCDEFGH" for b in "ABCDEFGH"]
+    df = spark.createDataFrame([(f,) for f in forms], "form string")
+    alike = lambda a, b: 2 * len(groups(a) & groups(b)) / (len(groups(a)) + len(groups(b)))
+    rows = similar_forms(df, None, 0.7).collect()
+    wanted = {(a, b): alike(a, b) for a in forms for b in forms if a < b and alike(a, b) >= 0.7}
+    assert len(rows) == len(wanted) and {(r.name_a, r.name_b): r.similarity for r in rows} == wanted
+    others = spark.createDataFrame([("SAUDE AX",), ("SAUDE",), ("VIDA",)], "form string")
+    best = {}
+    for r in similar_forms(others, df, 0.5, closest=True).collect():
+        best.setdefault(r.name_a, []).append(r.similarity)
+    assert {a: max(found) for a, found in best.items()} == {a: max(alike(a, b) for b in forms) for a in ("SAUDE AX", "SAUDE")}
+
+
 def test_registrations_find_their_operator(spark):
     unmatched = spark.createDataFrame([("7", 2, 20), ("8", 1, 5)], "registro_ans string, periods long, total int").withColumn("total", F.col("total").cast("decimal(32,2)"))
     covers = spark.createDataFrame([(" 007", "VIDA NORTE CLINCA LTDA"), ("7", None), ("8", "SA"), ("9", "OUTRA")], "reg_ans string, nome string")
