@@ -22,8 +22,9 @@ def registry_fields(lines: DataFrame) -> DataFrame:
     CNPJ, ignoring case; they may repeat in mid-file.
     """
     status = F.coalesce(*[F.when(F.col("file_name") == f, F.lit(s)) for f, s in STATUS_BY_FILE.items()])
+    # exploding one array keeps Spark from splitting the line anew wherever a field is used
     parsed = lines.filter(strip_ws("line") != "").select(
-        "file_name", "line_no", status.alias("situacao"), split_quoted("line").alias("fields")
+        "file_name", "line_no", status.alias("situacao"), F.explode(F.array(split_quoted("line"))).alias("fields")
     )
 
     def field(i: int) -> F.Column:

@@ -90,3 +90,9 @@ def test_registry_file_with_a_hundred_columns(spark):
     lines = [(1, header), (2, ";" * 90 + "11222333000181;Nome;")]
     df = spark.createDataFrame([("cadastros/a.csv", *x) for x in lines], "path string, line_no bigint, line string")
     assert [(r.cnpj, r.razao_social) for r in read_registry_files(df).collect()] == [("11222333000181", "Nome")]
+
+
+def test_a_line_is_split_once_for_all_its_fields(spark):
+    lines = spark.createDataFrame([("operadoras_ativas.csv", 2, "1;2;NOME")], "file_name string, line_no long, line string")
+    plan = parse_registries(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
