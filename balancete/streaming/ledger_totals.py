@@ -9,7 +9,7 @@ lines have arrived equals the batch ingestion exactly, whatever the batch bounda
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.session import store
@@ -19,6 +19,12 @@ from balancete.sources.sinks import BatchVersions
 GROUP_KEY = ["archive", "member", "registro_ans", "ano", "trimestre"]
 #: Partitions of the table of arrived lines; a batch reads those of its members.
 MEMBER_PARTS = 256
+#: Lines that a task sorts, about; more lines make more tasks, even if they are all of one member.
+TASK_LINES = 200_000
+
+
+def _tasks(lines: DataFrame) -> int:
+    return lines.count() // TASK_LINES + 1
 
 
 def _null_safe_anti(current: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
@@ -59,15 +65,16 @@ def fold_members(lines_dir: str, versions: BatchVersions):
         spark = batch.sparkSession
         part = F.pmod(F.xxhash64(*MEMBER_KEY), F.lit(MEMBER_PARTS)).cast("int")
         held = store(batch.withColumn("part", part), "arrived_lines")
-        # a large member is written by several tasks
-        spread = held.frame.repartition("part", F.pmod(F.xxhash64("line_no"), F.lit(8)))
+        spread = held.frame.repartitionByRange(_tasks(held.frame), "part", *LINE_KEY)
         spread.write.mode("append").partitionBy("part").parquet(lines_dir)
         members = held.frame.select("part", *MEMBER_KEY).distinct()
         parts = [r["part"] for r in members.select("part").distinct().collect()]  # at most MEMBER_PARTS
         if parts:
             arrived = spark.read.schema(held.frame.schema).parquet(lines_dir).filter(F.col("part").isin(parts))
             same = [arrived[k].eqNullSafe(members[k]) for k in MEMBER_KEY]
-            versions.write(member_totals(arrived.join(members, same, "left_semi")).withColumn("batch_id", F.lit(batch_id)), batch_id)
+            # one row for each member file
+            touched = arrived.join(F.broadcast(members), same, "left_semi").repartition(_tasks(arrived), *LINE_KEY)
+            versions.write(member_totals(touched).withColumn("batch_id", F.lit(batch_id)), batch_id)
         held.discard()
 
     return run
@@ -99,10 +106,12 @@ def ledger_totals_result(spark: SparkSession, state_dir: str) -> DataFrame:
             [], "archive string, member string, registro_ans string, ano smallint, trimestre smallint, "
             "vl_saldo_final decimal(22,2)"
         )
-    w = Window.partitionBy(*MEMBER_KEY)
-    g = spark.read.parquet(*batches).withColumn("_last", F.max("batch_id").over(w)).filter(F.col("batch_id") == F.col("_last"))
-    g = g.withColumn("_bad", F.sum(F.col("bad_lines") + F.col("surplus_lines")).over(w))
-    kept = g.filter((F.col("_bad") == 0) & F.col("registro_ans").isNotNull() & (F.col("expense_lines") > 0))
+    totals = spark.read.parquet(*batches)
+    each = totals.groupBy(*MEMBER_KEY, "batch_id").agg(F.sum(F.col("bad_lines") + F.col("surplus_lines")).alias("bad"))
+    last = each.groupBy(*[F.col(k).alias(f"of_{k}") for k in MEMBER_KEY]).agg(F.max(F.struct("batch_id", "bad")).alias("last"))
+    same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in MEMBER_KEY]
+    g = totals.join(F.broadcast(last.filter("last.bad = 0")), [*same, F.col("batch_id") == F.col("last.batch_id")], "left_semi")
+    kept = g.filter(F.col("registro_ans").isNotNull() & (F.col("expense_lines") > 0))
     return kept.select(
         "archive", "member", "registro_ans", "ano", "trimestre",
         F.coalesce(F.round("total", 2), F.lit(0)).cast("decimal(22,2)").alias("vl_saldo_final"),

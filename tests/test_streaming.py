@@ -14,6 +14,7 @@ from balancete.session import read_table
 from balancete.sources.ledger import LINE_KEY, annotate_lines
 from balancete.sources.registry import parse_registries
 from balancete.sources.sinks import BatchVersions
+from balancete.streaming import ledger_totals
 from balancete.streaming.ledger_totals import fold_members, ledger_totals_result, start_ledger_totals
 from balancete.streaming.registry_upsert import run_registry_upsert
 from balancete.streaming.request_rate import hourly_counts, run_request_rate
@@ -28,6 +29,18 @@ def write_parts(df, folder, n, order):
         ranked.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(os.path.join(folder, f"part{i:03d}"))
 
 
+def test_more_lines_of_one_member_make_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ledger_totals, "TASK_LINES", 20, raising=False)
+    one = sample_lines()[0]
+    lines = spark.createDataFrame([one], SCHEMA).drop("line_no").crossJoin(spark.range(1, 401).withColumnRenamed("id", "line_no")).select(*[f[0] for f in spark.createDataFrame([one], SCHEMA).dtypes])
+    lines.coalesce(1).write.parquet(f"{scratch}/src")
+    start_ledger_totals(spark, f"{scratch}/src", lines.schema, f"{scratch}/state").awaitTermination()
+    sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/state/lines").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 40
+    ok, msg = same_rows(ledger_totals_result(spark, f"{scratch}/state").collect(), ingest_ledgers(lines).collect())
+    assert ok, msg
+
+
 def test_ledger_totals_stream_with_restart(spark, scratch, sf001):
     lines = read_table(spark, sf001, "ledger_lines").unionByName(spark.createDataFrame(sample_lines(), SCHEMA))
     src = os.path.join(scratch, "src")
