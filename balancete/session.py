@@ -80,6 +80,16 @@ def store(df: DataFrame, job: str) -> Stored:
     return Stored(df.sparkSession.read.schema(df.schema).parquet(path), path)
 
 
+def store_by(df: DataFrame, job: str, key: str, parts: int) -> Stored:
+    """Like `store`, with the rows dealt into `parts` by a hash of `key`: grouping or joining by it later doesn't move them again."""
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
+    name = f"spark_catalog.default.balancete_{uuid.uuid4().hex}"
+    df.write.format("parquet").bucketBy(parts, key).option("path", path).saveAsTable(name)
+    frame = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its entry in the catalogue; a table with a path of its own keeps its files
+    return Stored(frame, path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

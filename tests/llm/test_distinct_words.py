@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
@@ -44,3 +45,21 @@ def test_tables_without_words(spark, tokenizers):
 def test_tokenizer_that_joins_words_is_refused(spark, tokenizers):
     with pytest.raises(ValueError, match="doesn't decode"):
         round_trips(spark.createDataFrame([(1, "a")], "doc_id int, text string"), os.path.join(tokenizers, "word_bpe_49k.json"))
+
+
+def test_places_of_words_stay_where_they_are_stored(spark, tokenizers):
+    docs = spark.createDataFrame([(1, "one two"), (2, "two")], "doc_id int, text string")
+    plan = round_trips(docs, os.path.join(tokenizers, "byte_bpe_50k.json"))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "places" in line]
+    assert len(scans) == 1 and "Bucketed: true" in scans[0]
+    assert not [t.name for t in spark.catalog.listTables("default") if t.name.startswith("balancete_")]
+
+
+def test_words_that_decode_to_others(spark, tokenizers, scratch):
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        lowering = json.load(f) | {"normalizer": {"type": "Lowercase"}}
+    path = os.path.join(scratch, "lowering.json")
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump(lowering, f)
+    docs = spark.createDataFrame([(1, "The End of the É"), (2, "of THE end"), (3, "end")], "doc_id int, text string")
+    assert sorted((r.key, r.text) for r in round_trips(docs, path).collect()) == [(1, "the end of the é"), (2, "of the end"), (3, "end")]
